@@ -42,7 +42,7 @@ class BoostParams:
     seed: int = 47
 
 
-IMPUTE_PARAMS = BoostParams(max_iter=25, max_depth=5, step_size=0.1, subsampling_rate=0.8,
+IMPUTE_PARAMS = BoostParams(max_iter=15, max_depth=4, step_size=0.2, subsampling_rate=0.8,
                             min_instances_per_node=5, seed=3)
 
 _FEATURES = "__features"

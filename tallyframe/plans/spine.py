@@ -43,3 +43,10 @@ def store_spine(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the spine partitioned by ``split`` and return the stored table."""
     applicant_spine(spark, root).write.mode("overwrite").partitionBy("split").parquet(out)
     return spark.read.parquet(out).select(KEY, "split", "TARGET")
+
+
+def stored_applicant_spine(spark: SparkSession, root: str) -> DataFrame:
+    """The spine with its label, written partitioned by ``split`` to a fresh folder and read back."""
+    from tallyframe.sources.fs import new_run_dir
+
+    return store_spine(spark, root, new_run_dir(spark, "applicant_spine"))
