@@ -42,10 +42,11 @@ class BoostParams:
     seed: int = 47
 
 
-IMPUTE_PARAMS = BoostParams(max_iter=15, max_depth=4, step_size=0.2, subsampling_rate=0.8,
+IMPUTE_PARAMS = BoostParams(max_iter=10, max_depth=4, step_size=0.3, subsampling_rate=0.8,
                             min_instances_per_node=5, seed=3)
 
-_FEATURES = "__features"
+FEATURES = "__features"
+_FEATURES = FEATURES
 
 
 def _finite(c: Column) -> Column:
@@ -148,7 +149,10 @@ class BoostedModel:
 
     def predict(self, df: DataFrame, keep: list[str], out: str = "score") -> DataFrame:
         """Positive-class probability of the first ``rounds`` trees: 1 / (1 + exp(-2 * margin))."""
-        matrix = assemble(df, self.predictors, self.fills, keep)
+        return self.predict_vectors(assemble(df, self.predictors, self.fills, keep), keep, out)
+
+    def predict_vectors(self, matrix: DataFrame, keep: list[str], out: str = "score") -> DataFrame:
+        """``predict`` on rows that already carry the assembled ``__features`` vector."""
         with_trees, terms = _tree_columns(self.model, matrix, self.rounds)
         margin = terms[0]
         for t in terms[1:]:
@@ -161,8 +165,16 @@ def fit_classifier(train: DataFrame, valid: DataFrame, predictors: list[str], la
                    params: BoostParams = BoostParams()) -> BoostedModel:
     """Train boosted trees on ``train``; keep the prefix with the best AUC on ``valid``."""
     fills = fit_fill_values(train, predictors)
-    train_m = assemble(train, predictors, fills, [label]).persist()
-    valid_m = assemble(valid, predictors, fills, [label]).persist()
+    train_m = assemble(train, predictors, fills, [label])
+    valid_m = assemble(valid, predictors, fills, [label])
+    return fit_vectors(train_m, valid_m, predictors, fills, label, params)
+
+
+def fit_vectors(train: DataFrame, valid: DataFrame, predictors: list[str], fills: list[float],
+                label: str = "TARGET", params: BoostParams = BoostParams()) -> BoostedModel:
+    """``fit_classifier`` on rows that already carry the assembled ``__features`` vector."""
+    train_m = train.select(F.col(label).cast("double").alias(label), _FEATURES).persist()
+    valid_m = valid.select(F.col(label).cast("double").alias(label), _FEATURES).persist()
     try:
         gbt = GBTClassifier(
             featuresCol=_FEATURES, labelCol=label, maxIter=params.max_iter, maxDepth=params.max_depth,
@@ -170,7 +182,7 @@ def fit_classifier(train: DataFrame, valid: DataFrame, predictors: list[str], la
             featureSubsetStrategy=params.feature_subset, minInstancesPerNode=params.min_instances_per_node,
             maxBins=params.max_bins, seed=params.seed, checkpointInterval=10,
         )
-        model = gbt.fit(train_m.withColumn(label, F.col(label).cast("double")))
+        model = gbt.fit(train_m)
         curve = staged_auc(model, valid_m, label)
     finally:
         train_m.unpersist()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions import indicator
 from tallyframe.operators.aggregate import segment_aggregate, share_columns
 from tallyframe.operators.encode import collect_vocabulary, category_vocabulary
+from tallyframe.plans import sqltext as sql
 from tallyframe.plans.reshape import explode_rows, text
 from tallyframe.plans.spine import KEY, spine
 from tallyframe.sources.raw import read_table
@@ -203,3 +204,104 @@ def balance_profile(balance: DataFrame) -> DataFrame:
 def balance_profile_block(spark: SparkSession, root: str) -> DataFrame:
     """Monthly-history profile of every bureau loan seen in ``bureau_balance``."""
     return balance_profile(read_table(spark, root, "bureau_balance"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _bureau_segments_sql(spec) -> str:
+    SPINE_CTE, clean, quoted, spec_select = sql.SPINE_CTE, sql.clean, sql.quoted, sql.spec_select
+    doubles = ["DAYS_CREDIT", "DAYS_CREDIT_ENDDATE", "DAYS_CREDIT_UPDATE", "CREDIT_DAY_OVERDUE",
+               "AMT_CREDIT_MAX_OVERDUE", "AMT_CREDIT_SUM", "AMT_CREDIT_SUM_DEBT", "AMT_CREDIT_SUM_OVERDUE",
+               "AMT_CREDIT_SUM_LIMIT", "AMT_ANNUITY", "CNT_CREDIT_PROLONG"]
+    cleaned = ", ".join(f"{clean('b.' + c)} AS {c}" for c in doubles)
+    return f"""WITH {SPINE_CTE},
+months AS (
+    SELECT SK_ID_BUREAU, min(MONTHS_BALANCE) AS MONTHS_BALANCE_MIN, max(MONTHS_BALANCE) AS MONTHS_BALANCE_MAX,
+           count(*) AS MONTHS_BALANCE_SIZE
+    FROM bureau_balance GROUP BY SK_ID_BUREAU
+),
+loans AS (
+    SELECT b.SK_ID_CURR, b.CREDIT_ACTIVE, {cleaned},
+           m.MONTHS_BALANCE_MIN, m.MONTHS_BALANCE_MAX, m.MONTHS_BALANCE_SIZE,
+           CASE WHEN b.CREDIT_ACTIVE = 'Active' THEN 1 ELSE 0 END AS CREDIT_ACTIVE_int
+    FROM bureau b LEFT JOIN months m ON m.SK_ID_BUREAU = b.SK_ID_BUREAU
+),
+seg AS (
+    SELECT 'BURO' AS segment, * FROM loans
+    UNION ALL SELECT 'ACTIVE' AS segment, * FROM loans WHERE CREDIT_ACTIVE = 'Active'
+    UNION ALL SELECT 'CLOSED' AS segment, * FROM loans WHERE CREDIT_ACTIVE = 'Closed'
+),
+agg AS (
+    SELECT SK_ID_CURR, segment,
+    {spec_select(spec)}
+    FROM seg GROUP BY SK_ID_CURR, segment
+),
+segments AS (SELECT * FROM (VALUES ('BURO'), ('ACTIVE'), ('CLOSED')) t(segment))
+SELECT s.SK_ID_CURR, g.segment, s.split, {quoted(spec_names(spec))}
+FROM spine s CROSS JOIN segments g
+LEFT JOIN agg a ON a.SK_ID_CURR = s.SK_ID_CURR AND a.segment = g.segment"""
+
+
+BUREAU_BLOCK_SQL = _bureau_segments_sql(BUREAU_SPEC)
+LEAN_BUREAU_BLOCK_SQL = _bureau_segments_sql(LEAN_BUREAU_SPEC)
+
+BUREAU_LOAN_ROLLUP_SQL = """SELECT b.SK_ID_BUREAU, b.SK_ID_CURR,
+       m.MONTHS_BALANCE_MIN, m.MONTHS_BALANCE_MAX, m.MONTHS_BALANCE_SIZE,
+       CAST(CASE WHEN b.CREDIT_ACTIVE = 'Active' THEN 1 ELSE 0 END AS INTEGER) AS CREDIT_ACTIVE_int
+FROM bureau b
+LEFT JOIN (
+    SELECT SK_ID_BUREAU, min(MONTHS_BALANCE) AS MONTHS_BALANCE_MIN, max(MONTHS_BALANCE) AS MONTHS_BALANCE_MAX,
+           count(*) AS MONTHS_BALANCE_SIZE
+    FROM bureau_balance GROUP BY SK_ID_BUREAU
+) m ON m.SK_ID_BUREAU = b.SK_ID_BUREAU"""
+
+BALANCE_PROFILE_SQL = """SELECT SK_ID_BUREAU, CAST(avg(MONTHS_BALANCE) AS DOUBLE) AS avg_buro_MONTHS_BALANCE,
+       CAST(count(MONTHS_BALANCE) AS DOUBLE) AS avg_buro_buro_count
+FROM bureau_balance GROUP BY SK_ID_BUREAU"""
+
+BUREAU_STATUS_SHARES_SQL = """WITH vocab AS (SELECT DISTINCT STATUS AS value FROM bureau_balance WHERE STATUS IS NOT NULL),
+loans AS (SELECT SK_ID_BUREAU, count(*) AS n FROM bureau_balance GROUP BY SK_ID_BUREAU),
+hits AS (SELECT SK_ID_BUREAU, STATUS AS value, count(*) AS k FROM bureau_balance WHERE STATUS IS NOT NULL
+         GROUP BY SK_ID_BUREAU, STATUS)
+SELECT l.SK_ID_BUREAU, v.value, 'avg_buro_buro_bal_status_' || v.value AS feature,
+       CAST(coalesce(h.k, 0) AS DOUBLE) / l.n AS share
+FROM loans l CROSS JOIN vocab v
+LEFT JOIN hits h ON h.SK_ID_BUREAU = l.SK_ID_BUREAU AND h.value = v.value"""
+
+BUREAU_CATEGORY_SHARES_SQL = "WITH " + sql.SPINE_CTE + """,
+stacked AS (
+    SELECT SK_ID_CURR, 'CREDIT_ACTIVE' AS "column", CREDIT_ACTIVE AS value FROM bureau
+    UNION ALL SELECT SK_ID_CURR, 'CREDIT_CURRENCY', CREDIT_CURRENCY FROM bureau
+    UNION ALL SELECT SK_ID_CURR, 'CREDIT_TYPE', CREDIT_TYPE FROM bureau
+),
+vocab AS (
+    SELECT DISTINCT "column", value FROM stacked
+    UNION SELECT c, NULL FROM (VALUES ('CREDIT_ACTIVE'), ('CREDIT_CURRENCY'), ('CREDIT_TYPE')) t(c)
+),
+totals AS (SELECT SK_ID_CURR, count(*) AS n FROM bureau GROUP BY SK_ID_CURR),
+hits AS (SELECT SK_ID_CURR, "column", value, count(*) AS k FROM stacked GROUP BY ALL),
+text_shares AS (
+    SELECT s.SK_ID_CURR, s.split, v."column", v.value,
+           'BURO_' || v."column" || '_' || coalesce(v.value, 'nan') || '_MEAN' AS feature,
+           CASE WHEN t.n IS NULL THEN NULL ELSE CAST(coalesce(h.k, 0) AS DOUBLE) / t.n END AS share
+    FROM spine s CROSS JOIN vocab v
+    LEFT JOIN totals t ON t.SK_ID_CURR = s.SK_ID_CURR
+    LEFT JOIN hits h ON h.SK_ID_CURR = s.SK_ID_CURR AND h."column" = v."column" AND h.value IS NOT DISTINCT FROM v.value
+),
+status_vocab AS (SELECT DISTINCT STATUS AS value FROM bureau_balance UNION SELECT NULL),
+loan_months AS (SELECT SK_ID_BUREAU, count(*) AS n FROM bureau_balance GROUP BY SK_ID_BUREAU),
+loan_hits AS (SELECT SK_ID_BUREAU, STATUS AS value, count(*) AS k FROM bureau_balance GROUP BY ALL),
+loan_fractions AS (
+    SELECT b.SK_ID_CURR, v.value, CAST(coalesce(h.k, 0) AS DOUBLE) / m.n AS frac
+    FROM bureau b JOIN loan_months m ON m.SK_ID_BUREAU = b.SK_ID_BUREAU
+    CROSS JOIN status_vocab v
+    LEFT JOIN loan_hits h ON h.SK_ID_BUREAU = b.SK_ID_BUREAU AND h.value IS NOT DISTINCT FROM v.value
+),
+status_means AS (SELECT SK_ID_CURR, value, avg(frac) AS share FROM loan_fractions GROUP BY ALL),
+status_shares AS (
+    SELECT s.SK_ID_CURR, s.split, 'STATUS' AS "column", v.value,
+           'BURO_STATUS_' || coalesce(v.value, 'nan') || '_MEAN_MEAN' AS feature, m.share
+    FROM spine s CROSS JOIN status_vocab v
+    LEFT JOIN status_means m ON m.SK_ID_CURR = s.SK_ID_CURR AND m.value IS NOT DISTINCT FROM v.value
+)
+SELECT * FROM text_shares UNION ALL SELECT * FROM status_shares"""
