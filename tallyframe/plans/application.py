@@ -24,6 +24,7 @@ from tallyframe.operators.encode import (
 )
 from tallyframe.operators.models import IMPUTE_PARAMS, BoostParams, model_impute
 from tallyframe.operators.tables import head_rows
+from tallyframe.plans import sqltext as sql
 from tallyframe.plans.spine import KEY, applications
 from tallyframe.sources.raw import read_table
 from tallyframe.sources.schemas import RAW_TABLES
@@ -260,3 +261,165 @@ def approx_income_by_organization(spark: SparkSession, root: str, accuracy: int
         F.count(F.lit(1)).alias("applicants"),
         F.percentile_approx("AMT_INCOME_TOTAL", 0.5, accuracy).cast("double").alias("median_income"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _apps_cte() -> str:
+    from tallyframe.sources.schemas import APPLICATION
+
+    cols = []
+    for c, t in APPLICATION.items():
+        if c == "TARGET":
+            continue
+        if c == "DAYS_EMPLOYED":
+            cols.append(f"CASE WHEN {sql.clean(c)} = {NO_DATE} THEN NULL ELSE {sql.clean(c)} END AS {c}")
+        elif t == "double":
+            cols.append(f"{sql.clean(c)} AS {c}")
+        else:
+            cols.append(c)
+    body = ", ".join(cols)
+    return f"""apps AS (
+    SELECT {body}, 'train' AS split, TARGET FROM application_train WHERE CODE_GENDER IS DISTINCT FROM 'XNA'
+    UNION ALL
+    SELECT {body}, 'test' AS split, NULL AS TARGET FROM application_test WHERE CODE_GENDER IS DISTINCT FROM 'XNA'
+)"""
+
+
+def _ratio_sql(ratios) -> str:
+    parts = []
+    for name, a, b, off in ratios:
+        d = b if off is None else f"({off} + {b})"
+        parts.append(f"CASE WHEN {d} = 0 THEN NULL ELSE {a} / {d} END AS {name}")
+    return ",\n       ".join(parts)
+
+
+APPLICANT_SPINE_SQL = """SELECT SK_ID_CURR, 'train' AS split, TARGET FROM application_train
+WHERE CODE_GENDER IS DISTINCT FROM 'XNA'
+UNION ALL
+SELECT SK_ID_CURR, 'test' AS split, CAST(NULL AS INTEGER) AS TARGET FROM application_test
+WHERE CODE_GENDER IS DISTINCT FROM 'XNA'"""
+
+APPLICATION_RATIO_FEATURES_SQL = f"""WITH {_apps_cte()}
+SELECT SK_ID_CURR, split, {_ratio_sql(RATIOS)} FROM apps"""
+
+_DOCS = [f"FLAG_DOCUMENT_{i}" for i in range(2, 22)]
+_LIVE = ["FLAG_MOBIL", "FLAG_EMP_PHONE", "FLAG_WORK_PHONE", "FLAG_CONT_MOBILE", "FLAG_PHONE", "FLAG_EMAIL"]
+
+APPLICATION_FLAG_FEATURES_SQL = f"""WITH {_apps_cte()},
+docs AS (
+    SELECT SK_ID_CURR, CAST(v AS DOUBLE) AS v FROM (
+        SELECT SK_ID_CURR, {', '.join(_DOCS)} FROM apps) UNPIVOT (v FOR flag IN ({', '.join(_DOCS)}))
+),
+doc_mean AS (SELECT SK_ID_CURR, count(v) AS n, avg(v) AS m FROM docs GROUP BY SK_ID_CURR),
+doc_moments AS (
+    SELECT d.SK_ID_CURR, any_value(n) AS n, sum(pow(v - m, 2)) AS m2, sum(pow(v - m, 4)) AS m4
+    FROM docs d JOIN doc_mean USING (SK_ID_CURR) GROUP BY d.SK_ID_CURR
+),
+org AS (SELECT split, ORGANIZATION_TYPE, median(AMT_INCOME_TOTAL) AS med FROM apps
+        WHERE ORGANIZATION_TYPE IS NOT NULL GROUP BY ALL)
+SELECT a.SK_ID_CURR, a.split,
+       CAST({' + '.join(f'coalesce({c}, 0)' for c in _DOCS)} AS BIGINT) AS NEW_DOC_IND_SUM,
+       CASE WHEN dm.n IS NULL OR dm.n < 4 THEN NULL WHEN dm.m2 = 0 THEN 0.0
+            ELSE dm.n * (dm.n + 1) * (dm.n - 1) * dm.m4 / ((dm.n - 2) * (dm.n - 3) * dm.m2 * dm.m2)
+                 - 3.0 * (dm.n - 1) * (dm.n - 1) / ((dm.n - 2) * (dm.n - 3)) END AS NEW_DOC_IND_KURT,
+       CAST({' + '.join(f'coalesce({c}, 0)' for c in _LIVE)} AS BIGINT) AS NEW_LIVE_IND_SUM,
+       o.med AS NEW_INC_BY_ORG
+FROM apps a
+LEFT JOIN doc_moments dm ON dm.SK_ID_CURR = a.SK_ID_CURR
+LEFT JOIN org o ON o.split = a.split AND o.ORGANIZATION_TYPE = a.ORGANIZATION_TYPE"""
+
+
+def _score_summary_sql(shift: float, product: str, mean: str, std: str, pooled: bool) -> str:
+    n = "((EXT_SOURCE_1 IS NOT NULL)::INT + (EXT_SOURCE_2 IS NOT NULL)::INT + (EXT_SOURCE_3 IS NOT NULL)::INT)"
+    s = "(coalesce(EXT_SOURCE_1, 0) + coalesce(EXT_SOURCE_2, 0) + coalesce(EXT_SOURCE_3, 0))"
+    m = f"CASE WHEN {n} = 0 THEN NULL ELSE {s} / {n} END"
+    m2 = " + ".join(f"coalesce(pow(EXT_SOURCE_{i} - ({m}), 2), 0)" for i in (1, 2, 3))
+    over = "" if pooled else "PARTITION BY split"
+    return f"""scores AS (
+    SELECT *, {n} AS n_scores,
+           (EXT_SOURCE_1 + {shift}) * (EXT_SOURCE_2 + {shift}) * (EXT_SOURCE_3 + {shift}) AS {product},
+           {m} AS {mean},
+           CASE WHEN {n} >= 2 THEN sqrt(({m2}) / ({n} - 1)) END AS raw_std
+    FROM apps
+),
+summaries AS (SELECT *, coalesce(raw_std, avg(raw_std) OVER ({over})) AS {std} FROM scores)"""
+
+
+EXTERNAL_SCORE_SUMMARIES_SQL = f"""WITH {_apps_cte()},
+{_score_summary_sql(0.1, 'SOURCES_PROD_PRODUCT', 'EXT_SOURCES_MEAN', 'SCORES_STD', False)}
+SELECT SK_ID_CURR, split, CAST(n_scores AS BIGINT) AS SOURCES_COUNT_NA, SOURCES_PROD_PRODUCT, EXT_SOURCES_MEAN,
+       SCORES_STD FROM summaries"""
+
+POOLED_APPLICATION_FEATURES_SQL = f"""WITH {_apps_cte()},
+{_score_summary_sql(0.0, 'NEW_SOURCES_PROD', 'NEW_EXT_SOURCES_MEAN', 'NEW_SCORES_STD', True)},
+org AS (SELECT ORGANIZATION_TYPE, median(AMT_INCOME_TOTAL) AS med FROM apps
+        WHERE ORGANIZATION_TYPE IS NOT NULL GROUP BY ALL)
+SELECT s.SK_ID_CURR, s.split, {_ratio_sql(POOLED_RATIOS)}, NEW_SOURCES_PROD, NEW_EXT_SOURCES_MEAN, NEW_SCORES_STD,
+       o.med AS NEW_INC_BY_ORG
+FROM summaries s LEFT JOIN org o ON o.ORGANIZATION_TYPE = s.ORGANIZATION_TYPE"""
+
+
+def _codes_sql() -> str:
+    ctes, cols, joins = [], [], []
+    for i, c in enumerate(CODED):
+        ctes.append(f"""c{i} AS (SELECT {c} AS v, CAST(row_number() OVER (ORDER BY min(SK_ID_CURR)) - 1 AS INTEGER) AS code
+        FROM apps WHERE {c} IS NOT NULL GROUP BY {c})""")
+        cols.append(f"CAST(coalesce(c{i}.code, -1) AS INTEGER) AS {c}")
+        joins.append(f"LEFT JOIN c{i} ON c{i}.v = a.{c}")
+    return f"""WITH {_apps_cte()}, {', '.join(ctes)}
+SELECT a.SK_ID_CURR, a.split, {', '.join(cols)} FROM apps a {' '.join(joins)}"""
+
+
+APPLICATION_CATEGORY_CODES_SQL = _codes_sql()
+
+PEER_RATIO_BLOCK_SQL = f"""WITH {_apps_cte()}
+SELECT SK_ID_CURR, split, """ + ",\n       ".join(
+    f"CASE WHEN {k} IS NULL OR avg({a}) OVER (PARTITION BY split, {k}) = 0 THEN NULL "
+    f"ELSE {a} / avg({a}) OVER (PARTITION BY split, {k}) END AS {k}_{a}_CORRESPONDIG_AGG"
+    for a in PEER_AMOUNTS for k in PEER_KEYS
+) + "\nFROM apps"
+
+DEBUG_SUBSET_SQL = f"""WITH {sql.SPINE_CTE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY split ORDER BY SK_ID_CURR) AS r FROM spine)
+SELECT SK_ID_CURR, split FROM ranked
+WHERE (split = 'train' AND r <= 5001) OR (split = 'test' AND r <= 1001)"""
+
+
+
+def _vocabulary_sql() -> str:
+    from tallyframe.sources.schemas import DECLARED
+
+    parts = []
+    app_text = [c for c, t in DECLARED["application_train"].items() if t == "string" and c not in CODED]
+    for c in app_text:
+        for src in ("application_train", "application_test"):
+            parts.append(f"SELECT 'application' AS tbl, '{c}' AS col, {c} AS value FROM {src} "
+                         "WHERE CODE_GENDER IS DISTINCT FROM 'XNA'")
+    nulls = [("application", c) for c in app_text]
+    for name in RAW_TABLES:
+        if name.startswith("application_"):
+            continue
+        for c, t in DECLARED[name].items():
+            if t == "string":
+                parts.append(f"SELECT '{name}' AS tbl, '{c}' AS col, {c} AS value FROM {name}")
+                nulls.append((name, c))
+    null_rows = ", ".join(f"('{t}', '{c}')" for t, c in nulls)
+    return f"""WITH stacked AS ({' UNION ALL '.join(parts)}),
+counted AS (
+    SELECT tbl, col, value, sum(n) AS n FROM (
+        SELECT tbl, col, value, count(*) AS n FROM stacked GROUP BY ALL
+        UNION ALL SELECT t, c, NULL, 0 FROM (VALUES {null_rows}) v(t, c)
+    ) GROUP BY ALL
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY tbl, col ORDER BY value ASC NULLS LAST) AS position,
+           col || '_' || coalesce(value, 'nan') AS base FROM counted
+),
+dup AS (SELECT *, row_number() OVER (PARTITION BY tbl, col, lower(base) ORDER BY position) AS d FROM ranked)
+SELECT tbl AS "table", col AS "column", value, CAST(n AS BIGINT) AS "rows", CAST(position AS INTEGER) AS position,
+       CASE WHEN d > 1 THEN base || '_' || CAST(d AS VARCHAR) ELSE base END AS dummy
+FROM dup"""
+
+
+CATEGORY_VOCABULARY_SQL = _vocabulary_sql()

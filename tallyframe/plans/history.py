@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions import difference, positive_part, ratio
 from tallyframe.operators.aggregate import aggregate_expr, share_columns, spec_columns
 from tallyframe.operators.encode import category_vocabulary, collect_vocabulary, one_hot_columns, string_columns
+from tallyframe.plans import sqltext as sql
 from tallyframe.plans.reshape import explode_rows, text
 from tallyframe.plans.spine import KEY, spine
 from tallyframe.sources.raw import read_table
@@ -204,3 +205,96 @@ def credit_card_wide(spark: SparkSession, root: str, stats=CARD_STATS, nan_dummi
     encoded = cc.select(*[c for c in cc.columns if c not in text_cols], *one_hot_columns(vocab)).drop("SK_ID_PREV")
     spec = {c: list(stats) for c in encoded.columns if c != KEY}
     return encoded.groupBy(KEY).agg(*spec_columns(spec, "CC_"), F.count(F.lit(1)).alias("CC_COUNT"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+POS_CASH_BLOCK_SQL = f"""WITH {sql.SPINE_CTE},
+agg AS (SELECT SK_ID_CURR, {sql.spec_select(POS_SPEC, 'POS_')}, count(*) AS POS_COUNT
+        FROM pos_cash_balance GROUP BY SK_ID_CURR)
+SELECT s.SK_ID_CURR, s.split, {sql.quoted(sql.spec_names(POS_SPEC, 'POS_'))}, a.POS_COUNT
+FROM spine s LEFT JOIN agg a ON a.SK_ID_CURR = s.SK_ID_CURR"""
+
+
+def _single_column_shares_sql(table: str, column: str, prefix: str) -> str:
+    return f"""WITH {sql.SPINE_CTE},
+vocab AS (SELECT DISTINCT {column} AS value FROM {table} UNION SELECT NULL),
+totals AS (SELECT SK_ID_CURR, count(*) AS n FROM {table} GROUP BY SK_ID_CURR),
+hits AS (SELECT SK_ID_CURR, {column} AS value, count(*) AS k FROM {table} GROUP BY ALL)
+SELECT s.SK_ID_CURR, s.split, v.value, '{prefix}{column}_' || coalesce(v.value, 'nan') || '_MEAN' AS feature,
+       CASE WHEN t.n IS NULL THEN NULL ELSE CAST(coalesce(h.k, 0) AS DOUBLE) / t.n END AS share
+FROM spine s CROSS JOIN vocab v
+LEFT JOIN totals t ON t.SK_ID_CURR = s.SK_ID_CURR
+LEFT JOIN hits h ON h.SK_ID_CURR = s.SK_ID_CURR AND h.value IS NOT DISTINCT FROM v.value"""
+
+
+POS_CASH_CATEGORY_SHARES_SQL = _single_column_shares_sql("pos_cash_balance", "NAME_CONTRACT_STATUS", "POS_")
+
+_LATENESS_ROWS = f"""SELECT SK_ID_PREV, SK_ID_CURR, {sql.clean('NUM_INSTALMENT_VERSION')} AS NUM_INSTALMENT_VERSION,
+       NUM_INSTALMENT_NUMBER, {sql.clean('DAYS_INSTALMENT')} AS DAYS_INSTALMENT,
+       {sql.clean('DAYS_ENTRY_PAYMENT')} AS DAYS_ENTRY_PAYMENT, {sql.clean('AMT_INSTALMENT')} AS AMT_INSTALMENT,
+       {sql.clean('AMT_PAYMENT')} AS AMT_PAYMENT,
+       CASE WHEN {sql.clean('AMT_INSTALMENT')} = 0 THEN NULL
+            ELSE {sql.clean('AMT_PAYMENT')} / {sql.clean('AMT_INSTALMENT')} END AS PAYMENT_PERC,
+       {sql.clean('AMT_INSTALMENT')} - {sql.clean('AMT_PAYMENT')} AS PAYMENT_DIFF,
+       CASE WHEN {sql.clean('DAYS_ENTRY_PAYMENT')} - {sql.clean('DAYS_INSTALMENT')} > 0
+            THEN {sql.clean('DAYS_ENTRY_PAYMENT')} - {sql.clean('DAYS_INSTALMENT')} ELSE 0.0 END AS DPD,
+       CASE WHEN {sql.clean('DAYS_INSTALMENT')} - {sql.clean('DAYS_ENTRY_PAYMENT')} > 0
+            THEN {sql.clean('DAYS_INSTALMENT')} - {sql.clean('DAYS_ENTRY_PAYMENT')} ELSE 0.0 END AS DBD
+FROM installments_payments"""
+
+INSTALLMENT_LATENESS_SQL = _LATENESS_ROWS
+
+
+def _installments_sql(spec) -> str:
+    return f"""WITH {sql.SPINE_CTE},
+rows AS ({_LATENESS_ROWS}),
+agg AS (SELECT SK_ID_CURR, {sql.spec_select(spec, 'INSTAL_')}, count(*) AS INSTAL_COUNT FROM rows GROUP BY SK_ID_CURR)
+SELECT s.SK_ID_CURR, s.split, {sql.quoted(sql.spec_names(spec, 'INSTAL_'))}, a.INSTAL_COUNT
+FROM spine s LEFT JOIN agg a ON a.SK_ID_CURR = s.SK_ID_CURR"""
+
+
+INSTALLMENTS_BLOCK_SQL = _installments_sql(INSTALLMENTS_SPEC)
+LEAN_INSTALLMENTS_BLOCK_SQL = _installments_sql(LEAN_INSTALLMENTS_SPEC)
+SHORT_INSTALLMENTS_BLOCK_SQL = _installments_sql(SHORT_INSTALLMENTS_SPEC)
+MINIMAL_INSTALLMENTS_BLOCK_SQL = _installments_sql(MINIMAL_INSTALLMENTS_SPEC)
+
+_CARD_COLUMNS = ["MONTHS_BALANCE", "AMT_BALANCE", "AMT_CREDIT_LIMIT_ACTUAL", "AMT_DRAWINGS_ATM_CURRENT",
+                 "AMT_DRAWINGS_CURRENT", "AMT_INST_MIN_REGULARITY", "AMT_PAYMENT_CURRENT", "AMT_PAYMENT_TOTAL_CURRENT",
+                 "AMT_RECEIVABLE_PRINCIPAL", "AMT_TOTAL_RECEIVABLE", "CNT_DRAWINGS_ATM_CURRENT", "CNT_DRAWINGS_CURRENT",
+                 "CNT_INSTALMENT_MATURE_CUM", "SK_DPD", "SK_DPD_DEF"]
+
+
+def _credit_card_sql(stats) -> str:
+    stacked = " UNION ALL ".join(
+        f"SELECT SK_ID_CURR, '{c}' AS \"column\", CAST({sql.clean('CAST(' + c + ' AS DOUBLE)')} AS DOUBLE) AS v "
+        "FROM credit_card_balance" for c in _CARD_COLUMNS)
+    fns = {"min": "min(v)", "max": "max(v)", "mean": "avg(v)", "sum": "coalesce(sum(v), 0)", "var": "var_samp(v)"}
+    cols = ", ".join(f"CAST({fns[s]} AS DOUBLE) AS {s.upper()}" for s in stats)
+    return f"""WITH {sql.SPINE_CTE},
+stacked AS ({stacked}),
+agg AS (SELECT SK_ID_CURR, "column", {cols} FROM stacked GROUP BY SK_ID_CURR, "column"),
+counts AS (SELECT SK_ID_CURR, count(*) AS COUNT FROM credit_card_balance GROUP BY SK_ID_CURR),
+columns AS (SELECT * FROM (VALUES {', '.join(f"('{c}')" for c in _CARD_COLUMNS)}) t("column"))
+SELECT s.SK_ID_CURR, c."column", s.split, {', '.join('a.' + x.upper() for x in stats)}, n.COUNT
+FROM spine s CROSS JOIN columns c
+LEFT JOIN agg a ON a.SK_ID_CURR = s.SK_ID_CURR AND a."column" = c."column"
+LEFT JOIN counts n ON n.SK_ID_CURR = s.SK_ID_CURR"""
+
+
+CREDIT_CARD_BLOCK_SQL = _credit_card_sql(CARD_STATS)
+LEAN_CREDIT_CARD_BLOCK_SQL = _credit_card_sql(LEAN_CARD_STATS)
+
+CREDIT_CARD_CATEGORY_STATS_SQL = f"""WITH {sql.SPINE_CTE},
+vocab AS (SELECT DISTINCT NAME_CONTRACT_STATUS AS value FROM credit_card_balance UNION SELECT NULL),
+ind AS (
+    SELECT c.SK_ID_CURR, v.value,
+           CASE WHEN c.NAME_CONTRACT_STATUS IS NOT DISTINCT FROM v.value THEN 1.0 ELSE 0.0 END AS x
+    FROM credit_card_balance c CROSS JOIN vocab v
+),
+agg AS (SELECT SK_ID_CURR, value, min(x) AS "min", max(x) AS "max", avg(x) AS "mean", sum(x) AS "sum",
+               var_samp(x) AS "var" FROM ind GROUP BY ALL)
+SELECT s.SK_ID_CURR, s.split, v.value, 'CC_NAME_CONTRACT_STATUS_' || coalesce(v.value, 'nan') AS feature,
+       a."min", a."max", a."mean", a."sum", a."var"
+FROM spine s CROSS JOIN vocab v
+LEFT JOIN agg a ON a.SK_ID_CURR = s.SK_ID_CURR AND a.value IS NOT DISTINCT FROM v.value"""

@@ -9,6 +9,7 @@ from tallyframe.functions import ratio
 from tallyframe.operators.aggregate import segment_aggregate, share_columns
 from tallyframe.operators.columns import sentinels_to_null
 from tallyframe.operators.encode import category_vocabulary, collect_vocabulary, string_columns
+from tallyframe.plans import sqltext as sql
 from tallyframe.plans.reshape import explode_rows, text
 from tallyframe.plans.spine import KEY, spine
 from tallyframe.sources.raw import read_table
@@ -122,3 +123,58 @@ def previous_wide(spark: SparkSession, root: str, spec=PREVIOUS_SPEC, with_share
     wide = segment_aggregate(prev, [KEY], spec, _segments(), extra=extra)
     renames = {n: w for _, _, _, w, n in entries}
     return wide.select(*[F.col(c).alias(renames.get(c, c)) for c in wide.columns])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PREV_DOUBLES = ["AMT_ANNUITY", "AMT_APPLICATION", "AMT_CREDIT", "AMT_DOWN_PAYMENT", "AMT_GOODS_PRICE",
+                 "HOUR_APPR_PROCESS_START", "RATE_DOWN_PAYMENT", "DAYS_DECISION", "CNT_PAYMENT"]
+
+
+def _previous_segments_sql(spec) -> str:
+    cleaned = ", ".join(f"{sql.clean(c)} AS {c}" for c in _PREV_DOUBLES)
+    return f"""WITH {sql.SPINE_CTE},
+rows AS (
+    SELECT SK_ID_CURR, NAME_CONTRACT_STATUS, {cleaned},
+           CASE WHEN {sql.clean('AMT_CREDIT')} = 0 THEN NULL
+                ELSE {sql.clean('AMT_APPLICATION')} / {sql.clean('AMT_CREDIT')} END AS APP_CREDIT_PERC
+    FROM previous_application
+),
+seg AS (
+    SELECT 'PREV' AS segment, * FROM rows
+    UNION ALL SELECT 'APPROVED' AS segment, * FROM rows WHERE NAME_CONTRACT_STATUS = 'Approved'
+    UNION ALL SELECT 'REFUSED' AS segment, * FROM rows WHERE NAME_CONTRACT_STATUS = 'Refused'
+),
+agg AS (SELECT SK_ID_CURR, segment, {sql.spec_select(spec)} FROM seg GROUP BY SK_ID_CURR, segment),
+segments AS (SELECT * FROM (VALUES ('PREV'), ('APPROVED'), ('REFUSED')) t(segment))
+SELECT s.SK_ID_CURR, g.segment, s.split, {sql.quoted(sql.spec_names(spec))}
+FROM spine s CROSS JOIN segments g
+LEFT JOIN agg a ON a.SK_ID_CURR = s.SK_ID_CURR AND a.segment = g.segment"""
+
+
+PREVIOUS_APPLICATION_BLOCK_SQL = _previous_segments_sql(PREVIOUS_SPEC)
+LEAN_PREVIOUS_BLOCK_SQL = _previous_segments_sql(LEAN_PREVIOUS_SPEC)
+
+PREVIOUS_APPLICATION_CLEAN_SQL = "SELECT SK_ID_PREV, SK_ID_CURR, " + ", ".join(
+    f"CASE WHEN {sql.clean(c)} = 365243 THEN NULL ELSE {sql.clean(c)} END AS {c}" for c in DAY_COLUMNS
+) + """,
+       CASE WHEN nullif(AMT_CREDIT, 'NaN'::DOUBLE) = 0 THEN NULL
+            ELSE nullif(AMT_APPLICATION, 'NaN'::DOUBLE) / nullif(AMT_CREDIT, 'NaN'::DOUBLE) END AS APP_CREDIT_PERC
+FROM previous_application"""
+
+_PREV_TEXT = ["NAME_CONTRACT_TYPE", "WEEKDAY_APPR_PROCESS_START", "NAME_CASH_LOAN_PURPOSE", "NAME_CONTRACT_STATUS",
+              "NAME_PAYMENT_TYPE", "CODE_REJECT_REASON", "NAME_CLIENT_TYPE", "NAME_PRODUCT_TYPE", "CHANNEL_TYPE",
+              "NAME_YIELD_GROUP"]
+
+PREVIOUS_CATEGORY_SHARES_SQL = f"""WITH {sql.SPINE_CTE},
+stacked AS ({' UNION ALL '.join(f"SELECT SK_ID_CURR, '{c}' AS \"column\", {c} AS value FROM previous_application" for c in _PREV_TEXT)}),
+vocab AS (SELECT DISTINCT "column", value FROM stacked
+          UNION SELECT c, NULL FROM (VALUES {', '.join(f"('{c}')" for c in _PREV_TEXT)}) t(c)),
+totals AS (SELECT SK_ID_CURR, count(*) AS n FROM previous_application GROUP BY SK_ID_CURR),
+hits AS (SELECT SK_ID_CURR, "column", value, count(*) AS k FROM stacked GROUP BY ALL)
+SELECT s.SK_ID_CURR, s.split, v."column", v.value,
+       'PREV_' || v."column" || '_' || coalesce(v.value, 'nan') || '_MEAN' AS feature,
+       CASE WHEN t.n IS NULL THEN NULL ELSE CAST(coalesce(h.k, 0) AS DOUBLE) / t.n END AS share
+FROM spine s CROSS JOIN vocab v
+LEFT JOIN totals t ON t.SK_ID_CURR = s.SK_ID_CURR
+LEFT JOIN hits h ON h.SK_ID_CURR = s.SK_ID_CURR AND h."column" = v."column" AND h.value IS NOT DISTINCT FROM v.value"""
