@@ -180,3 +180,19 @@ def orphan_history_count(spark: SparkSession, root: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ORPHAN_HISTORY_COUNT_SQL = """WITH apps AS (
+    SELECT SK_ID_CURR FROM application_train UNION SELECT SK_ID_CURR FROM application_test
+),
+loans AS (SELECT DISTINCT SK_ID_BUREAU FROM bureau)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", count(*) AS \"rows\", "
+    f"count(*) FILTER (WHERE SK_ID_CURR NOT IN (SELECT SK_ID_CURR FROM apps)) AS orphan_rows FROM {t}"
+    for t in ("bureau", "previous_application", "pos_cash_balance", "installments_payments", "credit_card_balance")
+) + """
+UNION ALL
+SELECT 'bureau_balance', count(*), count(*) FILTER (WHERE SK_ID_BUREAU NOT IN (SELECT SK_ID_BUREAU FROM loans))
+FROM bureau_balance"""
