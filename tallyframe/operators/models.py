@@ -197,13 +197,7 @@ def fit_regressor(train: DataFrame, predictors: list[str], label: str,
     fills = fit_fill_values(rows, predictors)
     matrix = assemble(rows, predictors, fills, [label]).persist()
     try:
-        gbt = GBTRegressor(
-            featuresCol=_FEATURES, labelCol=label, maxIter=params.max_iter, maxDepth=params.max_depth,
-            stepSize=params.step_size, subsamplingRate=params.subsampling_rate,
-            featureSubsetStrategy=params.feature_subset, minInstancesPerNode=params.min_instances_per_node,
-            maxBins=params.max_bins, seed=params.seed, checkpointInterval=10,
-        )
-        model = gbt.fit(matrix.withColumn(label, F.col(label).cast("double")))
+        model = _regressor(params, label).fit(matrix.withColumn(label, F.col(label).cast("double")))
     finally:
         matrix.unpersist()
     return BoostedModel(model, list(predictors), fills, len(model.trees))
@@ -215,38 +209,51 @@ def regress(fitted: BoostedModel, df: DataFrame, keep: list[str], out: str) -> D
     return fitted.model.setFeaturesCol(_FEATURES).setPredictionCol(out).transform(matrix).select(*map(qcol, keep), out)
 
 
+def _regressor(params: BoostParams, label: str) -> GBTRegressor:
+    return GBTRegressor(
+        featuresCol=_FEATURES, labelCol=label, maxIter=params.max_iter, maxDepth=params.max_depth,
+        stepSize=params.step_size, subsamplingRate=params.subsampling_rate,
+        featureSubsetStrategy=params.feature_subset, minInstancesPerNode=params.min_instances_per_node,
+        maxBins=params.max_bins, seed=params.seed, checkpointInterval=10,
+    )
+
+
 def model_impute(df: DataFrame, targets: list[str], predictors: list[str], by: str = "split",
-                 params: BoostParams = IMPUTE_PARAMS, min_rows: int = 20) -> DataFrame:
+                 params: BoostParams = IMPUTE_PARAMS, min_rows: int = 20, parallelism: int = 4) -> DataFrame:
     """Fill each target column where it is missing with a regression ensemble trained, per ``by``
     group, on that group's rows where the target is present. Present values are never changed.
 
     A group with fewer than ``min_rows`` present values borrows a model trained on all groups.
-    The result is checkpointed to the session's checkpoint folder, which cuts the lineage of the
-    fits and lets the assembled matrix be released.
+    The input is first checkpointed to the session's checkpoint folder, so the fills and every fit
+    read stored rows instead of re-planning and re-running the input's lineage; up to
+    ``parallelism`` independent fits run as concurrent Spark jobs. The result is checkpointed too.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from tallyframe.sources.fs import shared_root
 
     shared_root(df.sparkSession)
-    fills = fit_fill_values(df, predictors)
-    matrix = assemble(df, predictors, fills, list(df.columns)).persist()
+    base = df.checkpoint()
+    fills = fit_fill_values(base, predictors)
+    matrix = assemble(base, predictors, fills, list(df.columns)).persist()
     groups = sorted(r[0] for r in matrix.select(qcol(by)).distinct().collect() if r[0] is not None)
+    tasks = [(ti, target, gi, group) for ti, target in enumerate(targets) for gi, group in enumerate(groups)]
+
+    def fit(task):
+        _, target, _, group = task
+        rows = matrix.where((qcol(by) == F.lit(group)) & qcol(target).isNotNull())
+        if rows.limit(min_rows).count() < min_rows:
+            rows = matrix.where(qcol(target).isNotNull())
+        return _regressor(params, "__label").fit(rows.select(_FEATURES, qcol(target).cast("double").alias("__label")))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+        models = list(pool.map(fit, tasks))
     out = matrix
     pred_cols: dict[str, list[tuple[str, str]]] = {t: [] for t in targets}
-    for ti, target in enumerate(targets):
-        for gi, group in enumerate(groups):
-            rows = matrix.where((qcol(by) == F.lit(group)) & qcol(target).isNotNull())
-            if rows.limit(min_rows).count() < min_rows:
-                rows = matrix.where(qcol(target).isNotNull())
-            gbt = GBTRegressor(
-                featuresCol=_FEATURES, labelCol="__label", maxIter=params.max_iter, maxDepth=params.max_depth,
-                stepSize=params.step_size, subsamplingRate=params.subsampling_rate,
-                featureSubsetStrategy=params.feature_subset, minInstancesPerNode=params.min_instances_per_node,
-                maxBins=params.max_bins, seed=params.seed, checkpointInterval=10,
-            )
-            model = gbt.fit(rows.select(_FEATURES, qcol(target).cast("double").alias("__label")))
-            name = f"__imp{ti}_{gi}"
-            out = model.setPredictionCol(name).transform(out)
-            pred_cols[target].append((group, name))
+    for (ti, target, gi, group), model in zip(tasks, models):
+        name = f"__imp{ti}_{gi}"
+        out = model.setPredictionCol(name).transform(out)
+        pred_cols[target].append((group, name))
     cols = []
     for c in df.columns:
         if c in pred_cols:
