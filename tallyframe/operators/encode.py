@@ -90,9 +90,13 @@ def one_hot(df: DataFrame, vocab: Mapping[str, Sequence[tuple[str | None, str]]]
 def factorize(df: DataFrame, columns: Sequence[str], order_col: str) -> DataFrame:
     """Integer codes 0, 1, 2, ... in order of first appearance by ``order_col``; NULL becomes -1.
 
-    One aggregation finds each value's first appearance; codes are ranked over the distinct values
-    and attached with one join per column. The code list is shared by every row of ``df``.
+    One aggregation finds each value's first appearance; codes are ranked over the distinct values,
+    checkpointed (one row per value) so the input is scanned once for all columns, and attached with
+    one join per column. The code list is shared by every row of ``df``.
     """
+    from tallyframe.sources.fs import shared_root
+
+    shared_root(df.sparkSession)
     stacked = df.select(qcol(order_col).alias("__o"), *map(qcol, columns)).unpivot(
         ["__o"], list(columns), "__column", "__value"
     )
@@ -100,7 +104,7 @@ def factorize(df: DataFrame, columns: Sequence[str], order_col: str) -> DataFram
         F.min("__o").alias("__first")
     )
     w = Window.partitionBy("__column").orderBy("__first", "__value")
-    codes = first.withColumn("__code", (F.row_number().over(w) - 1).cast("int"))
+    codes = first.withColumn("__code", (F.row_number().over(w) - 1).cast("int")).checkpoint()
     out = df
     for i, c in enumerate(columns):
         table = codes.where(F.col("__column") == c).select(
@@ -149,15 +153,20 @@ def ratio_to_group_mean(
 ) -> DataFrame:
     """For every amount and key, the amount divided by its group's mean (NULL for a NULL key or a 0 mean).
 
-    All group means come from one aggregation over the rows unpivoted by key; each key's means are
-    then attached with one equi-join on ``by`` and the key value.
+    All group means come from one aggregation over the rows unpivoted by key, checkpointed to the
+    session's checkpoint folder (one row per group, so it is small) so that the input is scanned and
+    aggregated once rather than once per key; each key's means are then attached with one equi-join
+    on ``by`` and the key value, which adaptive execution broadcasts when it measures them small.
     """
+    from tallyframe.sources.fs import shared_root
+
     by = list(by)
+    shared_root(df.sparkSession)
     stacked = df.select(*map(qcol, by), *map(qcol, amounts), *[qcol(k).alias(f"__k_{k}") for k in keys])
     stacked = stacked.unpivot(by + list(amounts), [f"__k_{k}" for k in keys], "__attr", "__val")
     means = stacked.where(F.col("__val").isNotNull()).groupBy(*by, "__attr", "__val").agg(
         *[F.avg(qcol(a)).alias(f"__m_{j}") for j, a in enumerate(amounts)]
-    )
+    ).checkpoint()
     out = df
     ratio_cols = []
     for i, k in enumerate(keys):

@@ -35,8 +35,12 @@ def exact_median(
         F.col("__v").isNotNull() & F.col("__w").isNotNull()
         & F.expr(" AND ".join([f"`{k}` IS NOT NULL" for k in keys]) or "true")
     )
-    # Distinct values with multiplicity; map-side combine collapses repeated values.
-    counts = rows.groupBy(*keys, "__v").agg(F.sum("__w").alias("__n"))
+    # Distinct values with multiplicity; map-side combine collapses repeated values. The three
+    # passes below read it from the checkpoint folder instead of re-scanning the input.
+    from tallyframe.sources.fs import shared_root
+
+    shared_root(df.sparkSession)
+    counts = rows.groupBy(*keys, "__v").agg(F.sum("__w").alias("__n")).checkpoint()
     fracs = [i / buckets for i in range(1, buckets)]
     groups = counts.groupBy(*keys).agg(
         F.sum("__n").alias("__total"),
