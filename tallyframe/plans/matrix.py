@@ -26,11 +26,15 @@ BLOCK_NAMES = ("application", "peer_ratio", "bureau", "previous_application", "p
                "credit_card")
 
 
-def block_builders(spark: SparkSession, root: str, pooled: bool = False) -> dict[str, Callable[[], DataFrame]]:
+def block_builders(spark: SparkSession, root: str, pooled: bool = False,
+                   attach: bool = True) -> dict[str, Callable[[], DataFrame]]:
     """Block name -> function building that block's plan (nothing runs until a block is built).
 
     ``pooled`` selects the variant preset: statistics over both splits, no missing-value dummies,
     no imputation, and the lean bureau, previous-application, instalment and card presets.
+    With ``attach`` (for stored blocks) every history block is left-joined to the spine, so it has
+    one row per applicant; without it the history blocks are the bare per-applicant aggregates,
+    for callers that join them to the applicant rows themselves.
     """
     preset = app.POOLED if pooled else app.CANONICAL
     bureau_spec = bureau.LEAN_BUREAU_SPEC if pooled else bureau.BUREAU_SPEC
@@ -39,7 +43,7 @@ def block_builders(spark: SparkSession, root: str, pooled: bool = False) -> dict
     card_stats = history.LEAN_CARD_STATS if pooled else history.CARD_STATS
 
     def on_spine(features: DataFrame) -> DataFrame:
-        return spine(spark, root).join(features, KEY, "left")
+        return spine(spark, root).join(features, KEY, "left") if attach else features
 
     return {
         "application": lambda: app.application_frame(spark, root, preset),
@@ -47,7 +51,8 @@ def block_builders(spark: SparkSession, root: str, pooled: bool = False) -> dict
         "bureau": lambda: on_spine(bureau.bureau_wide(spark, root, bureau_spec)),
         "previous_application": lambda: on_spine(previous.previous_wide(spark, root, prev_spec)),
         "pos_cash": lambda: on_spine(history.pos_cash_wide(spark, root)),
-        "installments": lambda: history.installments_features(spark, root, inst_spec),
+        "installments": lambda: on_spine(history.installments_aggregates(history.installment_lateness(spark, root),
+                                                                         inst_spec)),
         "credit_card": lambda: on_spine(history.credit_card_wide(spark, root, card_stats, nan_dummies=not pooled)),
     }
 
@@ -93,14 +98,19 @@ def block_assembly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """The wide matrix built straight from the raw tables, one row per spine applicant."""
-    builders = block_builders(spark, root)
+    """The wide matrix built straight from the raw tables, one row per spine applicant.
+
+    The application block is the spine; every other block's per-applicant aggregate is left-joined
+    to it on the key directly, so each aggregate is shuffled once and the applicant rows keep their
+    partitioning through the chain of joins.
+    """
+    builders = block_builders(spark, root, attach=False)
     return assemble_blocks({n: builders[n]() for n in BLOCK_NAMES})
 
 
 def pooled_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """The pooled-variant wide matrix, built straight from the raw tables."""
-    builders = block_builders(spark, root, pooled=True)
+    builders = block_builders(spark, root, pooled=True, attach=False)
     return assemble_blocks({n: builders[n]() for n in BLOCK_NAMES})
 
 
