@@ -219,7 +219,7 @@ def _regressor(params: BoostParams, label: str) -> GBTRegressor:
 
 
 def model_impute(df: DataFrame, targets: list[str], predictors: list[str], by: str = "split",
-                 params: BoostParams = IMPUTE_PARAMS, min_rows: int = 20, parallelism: int = 4) -> DataFrame:
+                 params: BoostParams = IMPUTE_PARAMS, min_rows: int = 20, parallelism: int = 8) -> DataFrame:
     """Fill each target column where it is missing with a regression ensemble trained, per ``by``
     group, on that group's rows where the target is present. Present values are never changed.
 
