@@ -49,18 +49,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short digest of the names, sizes and modification times of the files under ``paths``.
 
-    Only file metadata is read (the binary-file source with the ``content`` column pruned).
+    Only file metadata is read (the binary-file source with the ``content`` column pruned), and it is
+    folded into one row by an order-independent aggregate, so no file listing reaches the driver.
     """
     import hashlib
 
-    listing = (
+    from pyspark.sql import functions as F
+
+    row = (
         spark.read.format("binaryFile")
         .load(paths)
-        .select("path", "length", "modificationTime")
-        .orderBy("path")
-        .collect()
+        .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("h").alias("total"),
+             F.sum(F.col("h") * F.col("h") % F.lit(1_000_000_007)).alias("squares"))
+        .first()
     )
-    h = hashlib.sha1()
-    for row in listing:
-        h.update(f"{row.path}|{row.length}|{row.modificationTime}\n".encode())
-    return h.hexdigest()[:16]
+    return hashlib.sha1(f"{row.files}|{row.total}|{row.squares}".encode()).hexdigest()[:16]
