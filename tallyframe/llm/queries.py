@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import tokenfile, tokens
+from tallyframe.llm import decontaminate, langid, licenses, mixing, neardup, quality, tokenfile, tokens
 from tallyframe.sources import fs
 
 
@@ -35,3 +35,37 @@ def token_file_digest(docs: DataFrame) -> DataFrame:
 def document_token_file(spark: SparkSession, root: str) -> DataFrame:
     """Position, length and checksum of every document in a compact token file."""
     return token_file_digest(_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones; the rest measure accuracy."""
+    docs = _table(spark, root, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
+    model = langid.fit(docs.filter(~F.col("held_out")))
+    return langid.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of all sources at weights 5, 2 and 1 takes."""
+    mixed = mixing.mix(_table(spark, root, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text measures of every document, and whether it is worth keeping after cleaning its lines."""
+    cleaned = quality.clean_lines(_table(spark, root, "documents").select("doc_id", "text"))
+    return cleaned.drop("text", "clean_text")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or edited."""
+    return decontaminate.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License notices and texts found in the documents."""
+    return licenses.find_licenses(_table(spark, root, "documents"))
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return neardup.near_duplicates(_table(spark, root, "documents"))

@@ -17,6 +17,8 @@ CHUNK_BYTES = 1 << 20
 
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
+# For matching that ignores punctuation: all of ASCII but letters and digits.
+_UNSPOKEN = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A"):ord("Z") + 1] += 32
 
@@ -70,16 +72,26 @@ class Text:
         """The row that holds each byte position."""
         return np.searchsorted(self.offsets, positions, side="right") - 1
 
-    def prefix_hash(self, fold_case: bool = False) -> np.ndarray:
-        """Running sums from which :func:`span_hash` derives the hash of any span of bytes."""
+    def prefix_hash(self, fold_case: bool = False, fold_accented: bool = False) -> np.ndarray:
+        """Running sums from which :func:`span_hash` derives the hash of any span of bytes.
+
+        Case folding lower-cases A-Z, and with ``fold_accented`` the capitals from U+00C0 to U+00DE too.
+        """
         data = _FOLD[self.data] if fold_case else self.data
+        if fold_accented and len(data):
+            capital = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)
+            data = data.copy()
+            data[1:][capital] += 0x20
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUE[data] * powers(len(data))[0][:len(data)], out=sums[1:])
         return sums
 
-    def words(self) -> tuple[np.ndarray, np.ndarray]:
-        """First byte and end of every word; no word crosses rows."""
-        solid = ~_BLANK[self.data]
+    def words(self, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """First byte and end of every word; no word crosses rows.
+
+        Without ``punctuation``, ASCII marks separate words just as blanks do.
+        """
+        solid = ~(_BLANK if punctuation else _UNSPOKEN)[self.data]
         first, last = solid.copy(), solid.copy()
         first[1:] &= ~solid[:-1]
         last[:-1] &= ~solid[1:]
@@ -95,10 +107,11 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
 
 
-def word_hashes(text: Text) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end, row and hash (A-Z lower-cased) of every word."""
-    starts, ends = text.words()
-    return starts, ends, text.rows_of(starts), span_hash(text.prefix_hash(fold_case=True), starts, ends)
+def word_hashes(text: Text, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, row and hash of every word, A-Z lower-cased; without punctuation, Latin-1 letters too."""
+    starts, ends = text.words(punctuation)
+    sums = text.prefix_hash(fold_case=True, fold_accented=not punctuation)
+    return starts, ends, text.rows_of(starts), span_hash(sums, starts, ends)
 
 
 def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
