@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import decontaminate, langid, licenses, mixing, neardup, quality, tokenfile, tokens
+from tallyframe.llm import decontaminate, langid, licenses, mixing, neardup, passages, quality, tokenfile, tokens
 from tallyframe.sources import fs
 
 
@@ -69,3 +69,10 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return neardup.near_duplicates(_table(spark, root, "documents"))
+
+
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes that occur more than once."""
+    cleaned = passages.remove_repeats(_table(spark, root, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
+                          F.sha2("kept", 256).alias("kept_sha256"))
