@@ -117,11 +117,15 @@ def _key() -> Column:
 
 def _cover(rows: list[tuple[int, int, int, bytes]], length: int) -> Iterator[tuple[int, int, int]]:
     """Repeated parts of the stretches of some anchors that occur only once as a whole."""
+    spans: dict[int, list[tuple[int, int]]] = {}
     for size, places in maximal_repeats([r[3] for r in rows], length):
         for owner, place in places:
-            doc, first, times, _ = rows[owner]
-            if times == 1:
-                yield doc, first + place, first + place + size
+            if rows[owner][2] == 1:
+                spans.setdefault(owner, []).append((place, place + size))
+    for owner, own in spans.items():
+        doc, start = rows[owner][:2]
+        for first, end in merge_spans(own):
+            yield doc, start + first, start + end
 
 
 def repeated_spans(docs: DataFrame, texts: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -155,14 +159,19 @@ def repeated_spans(docs: DataFrame, texts: DataFrame, length: int = LENGTH) -> D
 
     counts = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("fewest")).filter("kinds > 1 and fewest = 1")
     open_kinds = kinds.join(counts, "anchor").select("doc", F.struct("anchor", "first", "windows", "times", "kinds").alias("part"))
-    parts = texts.join(open_kinds.groupBy("doc").agg(F.collect_list("part").alias("parts")), "doc")
+
+    def with_parts(some: DataFrame) -> DataFrame:
+        """Texts with their stretches; several uses in one query share one shuffle of the texts."""
+        return texts.join(some.groupBy("doc").agg(F.collect_list("part").alias("parts")), "doc")
+
+    few, many = open_kinds.filter(F.col("part.kinds") <= most), open_kinds.filter(F.col("part.kinds") > most)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, text in chunks(batches):
             data, rows = text.data.tobytes(), []
             for doc, start, own in zip(batch.column("doc").to_pylist(), text.offsets.tolist(), batch.column("parts").to_pylist()):
                 rows += [(p["anchor"], doc, p["first"], p["times"], data[start + p["first"]:start + p["first"] + p["windows"] + length - 1])
-                         for p in own if p["kinds"] <= most]
+                         for p in own]
             yield _batch(rows, ("anchor", "doc", "first", "times", "content"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +189,7 @@ def repeated_spans(docs: DataFrame, texts: DataFrame, length: int = LENGTH) -> D
             yield _batch(spans, ("doc", "first", "end"))
         yield _batch(list(_cover(held, length)), ("doc", "first", "end"))
 
-    contents = parts.mapInArrow(cut, "anchor long, doc long, first long, times long, content binary")
+    contents = with_parts(few).mapInArrow(cut, "anchor long, doc long, first long, times long, content binary")
     compared = contents.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "doc long, first long, end long")
     spans = whole.union(compared)
     if counts.filter(F.col("kinds") > most).isEmpty():
@@ -191,15 +200,13 @@ def repeated_spans(docs: DataFrame, texts: DataFrame, length: int = LENGTH) -> D
             sums = text.prefix_hash()
             for doc, start, own in zip(batch.column("doc").to_pylist(), text.offsets.tolist(), batch.column("parts").to_pylist()):
                 for p in own:
-                    if p["kinds"] > most:
-                        first = p["first"] + np.arange(p["windows"])
-                        hashes = span_hash(sums, start + first, start + first + length).view(np.int64)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(hashes), pa.array(np.full(len(first), doc)), pa.array(first), pa.array(np.full(len(first), p["times"]))],
-                            names=["window", "doc", "first", "times"])
-
-    parts.mapInArrow(single, "window long, doc long, first long, times long").write.parquet(f"{work}/windows")
-    windows = spark.read.parquet(f"{work}/windows")
+                    first = p["first"] + np.arange(p["windows"])
+                    hashes = span_hash(sums, start + first, start + first + length).view(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(hashes), pa.array(np.full(len(first), doc)), pa.array(first), pa.array(np.full(len(first), p["times"]))],
+                        names=["window", "doc", "first", "times"])
+
+    windows = with_parts(many).mapInArrow(single, "window long, doc long, first long, times long")
     again = windows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
     return spans.union(windows.filter("times = 1").join(again, "window").select("doc", "first", (F.col("first") + length).alias("end")))
 
