@@ -1,7 +1,8 @@
 """Token ids of a corpus in compact files: canonical Huffman codes in independent blocks.
 
-A file set has two tables. ``code`` gives the code length of every token id that occurs; canonical
-order makes the codes themselves redundant. ``blocks`` holds whole documents in ascending order of
+A file set has three tables. ``code`` gives the code length of every token id that occurs; canonical
+order makes the codes themselves redundant. ``parts`` tells how many ids come before each part of
+``blocks``, which holds whole documents in ascending order of
 ``doc_id``: the bits of about 65,536 ids a block, and the bit offset of every 512th id, from which
 decoding can start. Blocks don't depend on each other.
 """
@@ -24,7 +25,7 @@ MAX_BITS = 18
 BLOCK_TOKENS = 1 << 16
 LANE_TOKENS = 512
 
-_BLOCKS = ("part int, block int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
+_BLOCKS = ("part int, start long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
            "checkpoints array<long>, bits binary")
 
 
@@ -149,10 +150,10 @@ def _ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1, dtype=np.int64)
     for batch in batches:
-        for ids in _ids(batch):
-            if int(ids.max()) >= len(total):
-                total = np.pad(total, (0, int(ids.max()) + 1 - len(total)))
-            np.add(total[:int(ids.max()) + 1], np.bincount(ids), out=total[:int(ids.max()) + 1])
+        if batch.num_rows:
+            found = np.bincount(np.concatenate(list(_ids(batch))))
+            total = np.pad(total, (0, max(0, len(found) - len(total))))
+            total[:len(found)] += found
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
 
@@ -178,12 +179,12 @@ def write_token_file(docs: DataFrame, tokenizer_path: str, path: str, end_id: in
     code = spark.sparkContext.broadcast((ids, lengths))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, part, block = Code(*code.value), TaskContext.get().partitionId(), 0
+        own, part, start = Code(*code.value), TaskContext.get().partitionId(), 0
         docs_in, held, size = [], [], 0
 
         def packed() -> pa.RecordBatch:
             bits, checkpoints = own.encode(np.concatenate(held))
-            row = {"part": part, "block": block, "n_tokens": size, "doc_ids": docs_in,
+            row = {"part": part, "start": start, "n_tokens": size, "doc_ids": docs_in,
                    "doc_tokens": [len(x) for x in held], "checkpoints": checkpoints.tolist(), "bits": bits}
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
@@ -194,16 +195,19 @@ def write_token_file(docs: DataFrame, tokenizer_path: str, path: str, end_id: in
                 size += len(ids_of_doc)
                 if size >= BLOCK_TOKENS:
                     yield packed()
-                    docs_in, held, size, block = [], [], 0, block + 1
+                    docs_in, held, size, start = [], [], 0, start + size
         if held:
             yield packed()
 
-    schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("n_tokens", pa.int64()),
+    schema = pa.schema([("part", pa.int32()), ("start", pa.int64()), ("n_tokens", pa.int64()),
                         *((c, pa.list_(pa.int64())) for c in ("doc_ids", "doc_tokens", "checkpoints")),
                         ("bits", pa.binary())])
     order = ["doc_id", F.xxhash64("ids")]
     (tokens.repartitionByRange(*order).sortWithinPartitions(*order)
      .mapInArrow(pack, _BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = spark.read.parquet(f"{path}/blocks").groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
+    sizes.select("part", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("before")).coalesce(1).write.parquet(f"{path}/parts")
 
 
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:
@@ -214,7 +218,7 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     """
     lengths = spark.read.parquet(f"{path}/code").toPandas()
     code = spark.sparkContext.broadcast((lengths["id"].to_numpy(), lengths["length"].to_numpy()))
-    blocks = spark.read.parquet(f"{path}/blocks")
+    blocks = spark.read.parquet(f"{path}/blocks").join(spark.read.parquet(f"{path}/parts"), "part")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Code(*code.value)
@@ -223,22 +227,12 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
                 rows = batch.slice(k, 32).to_pydict()
                 ids = own.decode(rows["bits"], [np.array(c, dtype=np.int64) for c in rows["checkpoints"]], rows["n_tokens"])
                 sizes = np.array([n for doc in rows["doc_tokens"] for n in doc], dtype=np.int64)
-                inner = np.concatenate([np.cumsum([0, *doc[:-1]]) for doc in rows["doc_tokens"]])
-                times = list(map(len, rows["doc_ids"]))
+                first = np.array(rows["before"]) + np.array(rows["start"])
+                starts = np.concatenate([b + np.cumsum([0, *doc[:-1]]) for b, doc in zip(first, rows["doc_tokens"], strict=True)])
                 ends = np.concatenate([[0], np.cumsum(sizes)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(np.array(rows[c], dtype=np.int32), times)) for c in ("part", "block")]
-                    + [pa.array([d for doc in rows["doc_ids"] for d in doc], type=pa.int64()), pa.array(inner),
-                       pa.array(sizes), pa.array([ids[a:b].tobytes() for a, b in zip(ends, ends[1:])], type=pa.binary())],
-                    names=["part", "block", "doc_id", "inner", "n_tokens", "ids"])
+                    [pa.array([d for doc in rows["doc_ids"] for d in doc], type=pa.int64()), pa.array(starts), pa.array(sizes),
+                     pa.array([ids[a:b].tobytes() for a, b in zip(ends, ends[1:])], type=pa.binary())],
+                    names=["doc_id", "start", "n_tokens", "ids"])
 
-    sizes = blocks.select("part", "block", "n_tokens")
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = sizes.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens")).select(
-        "part", F.coalesce(F.sum("part_tokens").over(before), F.lit(0)).alias("part_start"))
-    earlier = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("part", "block", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("block_start"))
-    starts = starts.join(parts, "part").select("part", "block", (F.col("part_start") + F.col("block_start")).alias("first"))
-    docs = blocks.mapInArrow(unpack, "part int, block int, doc_id long, inner long, n_tokens long, ids binary")
-    return docs.join(starts, ["part", "block"]).select(
-        "doc_id", (F.col("first") + F.col("inner")).alias("start"), "n_tokens", "ids")
+    return blocks.mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids binary")
