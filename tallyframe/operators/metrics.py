@@ -21,15 +21,21 @@ def roc_auc(
     label: str | Column,
     score: str | Column,
     by: Sequence[str] = (),
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """One row per ``by`` group: ``rows``, ``positives`` and ``auc`` (NULL when a class is empty).
 
-    Rows with a missing label or score are left out. With no ``by`` the result has one row.
+    Rows with a missing label or score aren't used; a group that has no others still gets its row, with
+    0 rows. With no ``by`` the result has one row. Scores are ranked in ``buckets`` ranges per group,
+    by default as many as the session has shuffle partitions.
     """
     by = list(by)
+    buckets = buckets or max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     base = df.select(*by, col(label).cast("int").alias("__y"), col(score).cast("double").alias("__s"))
-    base = base.where(F.col("__y").isNotNull() & F.col("__s").isNotNull())
+    used = F.col("__y").isNotNull() & F.col("__s").isNotNull() & ~F.isnan("__s")
+    base = base.select(*by, F.when(used, F.col("__y")).alias("__y"), F.when(used, F.col("__s")).alias("__s"))
+    if not by:
+        base = base.where(F.col("__s").isNotNull())
     counts = base.groupBy(*by, "__s").agg(
         F.count_if(F.col("__y") == 1).alias("__pos"), F.count_if(F.col("__y") != 1).alias("__neg")
     )
@@ -43,7 +49,7 @@ def roc_auc(
         row = counts.agg(F.percentile_approx("__s", fracs, 10000).alias("b")).first()
         ranged = counts
         bounds_col = F.array(*[F.lit(float(x)) for x in (row.b or [])]) if row.b else F.array(F.lit(0.0))
-    ranged = ranged.withColumn("__b", F.size(F.filter(bounds_col, lambda b: b < F.col("__s"))))
+    ranged = ranged.withColumn("__b", F.coalesce(F.size(F.filter(bounds_col, lambda b: b < F.col("__s"))), F.lit(0)))
     if by:
         ranged = ranged.drop("__bounds")
     gcols = by

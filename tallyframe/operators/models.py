@@ -2,9 +2,10 @@
 
 * Missing and non-finite predictor values are replaced by a value below the column's training
   minimum, fitted on the training rows, so one split can isolate them (MLlib rejects NaN).
-* Early stopping follows the validation AUC: the ensemble is trained to ``max_iter`` trees, the AUC of
-  every prefix of the ensemble is computed in one distributed job, and the best prefix is kept
-  (stopping after ``patience`` rounds without a gain).
+* Early stopping follows the validation AUC: training ends once ``patience`` rounds have brought no
+  gain, and the best prefix of the ensemble is kept. The AUC after every round comes from one pass
+  that counts rows by round and score range. MLlib can't resume a fit, so a fit that was still gaining
+  is repeated with twice the rounds.
 * Importance is the number of splits on each feature within the kept trees.
 
 Training rows never reach the driver; only the fitted trees, the per-round AUC curve and the
@@ -15,25 +16,34 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions import qcol
 from tallyframe.operators.metrics import roc_auc
+from tallyframe.operators.trees import read_trees
 
 
 @dataclass(frozen=True)
 class BoostParams:
-    """Tree-ensemble settings. ``patience`` counts rounds without validation AUC gain."""
+    """Tree-ensemble settings. ``patience`` counts rounds without validation AUC gain.
 
-    max_iter: int = 40
-    max_depth: int = 5
-    step_size: float = 0.1
+    A classifier starts with ``max_iter`` rounds and goes on to ``most_rounds`` if they still help.
+    """
+
+    max_iter: int = 240
+    most_rounds: int = 10_000
+    max_depth: int = 3
+    step_size: float = 0.2
     subsampling_rate: float = 0.87
     feature_subset: str = "all"
     min_instances_per_node: int = 20
@@ -42,8 +52,12 @@ class BoostParams:
     seed: int = 47
 
 
-IMPUTE_PARAMS = BoostParams(max_iter=10, max_depth=4, step_size=0.3, subsampling_rate=0.8,
-                            min_instances_per_node=5, seed=3)
+IMPUTE_PARAMS = BoostParams(max_iter=12, max_depth=2, step_size=0.3, subsampling_rate=0.8,
+                            min_instances_per_node=10, seed=3)
+# Share of the measured best step from the mean towards the prediction that is taken; the measured
+# step is uncertain on few rows, and too long a step costs more than too short a one.
+IMPUTE_CAUTION = 0.75
+SCORE_RANGES = 1024
 
 FEATURES = "__features"
 _FEATURES = FEATURES
@@ -81,31 +95,47 @@ def assemble(df: DataFrame, predictors: list[str], fills: list[float], keep: lis
     return va.transform(filled).select(*map(qcol, keep), _FEATURES)
 
 
-def _tree_columns(model, df: DataFrame, rounds: int) -> tuple[DataFrame, list[Column]]:
+def _tree_columns(model, df: DataFrame, rounds: int, prefix: str = "__t") -> tuple[DataFrame, list[Column]]:
     """Add each of the first ``rounds`` trees' outputs; return the weighted terms of the margin."""
     trees = model.trees[:rounds]
     weights = model.treeWeights[:rounds]
     out = df
     for i, tree in enumerate(trees):
         tree.setFeaturesCol(_FEATURES)
-        tree.setPredictionCol(f"__t{i}")
+        tree.setPredictionCol(f"{prefix}{i}")
         out = tree.transform(out)
-    return out, [F.lit(float(w)) * F.col(f"__t{i}") for i, w in enumerate(weights)]
+    return out, [F.lit(float(w)) * F.col(f"{prefix}{i}") for i, w in enumerate(weights)]
 
 
 def staged_auc(model, valid: DataFrame, label: str) -> list[tuple[int, float | None]]:
-    """Validation AUC of the first m trees, for every m, computed in one distributed job."""
-    rounds = len(model.trees)
-    with_trees, terms = _tree_columns(model, valid, rounds)
-    contrib = F.array(*terms)
-    margins = F.transform(
-        F.sequence(F.lit(1), F.lit(rounds)),
-        lambda m: F.aggregate(F.slice(contrib, 1, m), F.lit(0.0), lambda acc, x: acc + x),
-    )
-    staged = with_trees.select(qcol(label), F.posexplode(margins).alias("__round", "__margin"))
-    staged = staged.withColumn("__round", F.col("__round") + 1)
-    curve = roc_auc(staged, label, "__margin", by=["__round"]).select("__round", "auc").collect()
-    return sorted((int(r["__round"]), r["auc"]) for r in curve)
+    """Validation AUC of the first m trees, for every m, from one pass over the rows.
+
+    Scores are counted in ``SCORE_RANGES`` ranges per round before anything is shuffled; rows in one
+    range count as ties.
+    """
+    trees = read_trees(model)
+    rounds = len(trees.roots)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((2, rounds, SCORE_RANGES), dtype=np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), 1024):
+                part = batch.iloc[start:start + 1024]
+                share = 1 / (1 + np.exp(-2 * trees.margins(np.stack(part["x"]))))
+                place = np.minimum((share * SCORE_RANGES).astype(np.int64), SCORE_RANGES - 1)
+                np.add.at(total, (part["y"].to_numpy(dtype=np.int64)[:, None], np.arange(rounds), place), 1)
+        y, m, place = np.nonzero(total)
+        yield pd.DataFrame({"y": y, "m": m, "place": place, "n": total[y, m, place]})
+
+    rows = valid.where(qcol(label).isNotNull()).select(
+        (qcol(label) == 1).cast("int").alias("y"), vector_to_array(F.col(_FEATURES)).alias("x"))
+    counted = rows.mapInPandas(count, "y long, m long, place long, n long").groupBy("y", "m", "place").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros((2, rounds, SCORE_RANGES))
+    counts[counted["y"], counted["m"], counted["place"]] = counted["n"]
+    negative, positive = counts
+    credit = (positive * (np.cumsum(negative, axis=1) - negative / 2)).sum(axis=1)
+    pairs = positive.sum(axis=1) * negative.sum(axis=1)
+    return [(m + 1, float(c / p) if p else None) for m, (c, p) in enumerate(zip(credit, pairs))]
 
 
 def best_round(curve: list[tuple[int, float | None]], patience: int) -> int:
@@ -129,17 +159,17 @@ def split_counts(model, rounds: int, n_features: int) -> list[int]:
 
 @dataclass
 class BoostedModel:
-    """A fitted ensemble cut at its best round, with the fills and names of its predictors."""
+    """A fitted ensemble cut at its best round, with the fills and names of its predictors.
+
+    ``curve`` has the AUC after each round by score ranges; ``valid_auc`` is exact for the best round.
+    """
 
     model: object
     predictors: list[str]
     fills: list[float]
     rounds: int
     curve: list[tuple[int, float | None]] = field(default_factory=list)
-
-    @property
-    def valid_auc(self) -> float | None:
-        return dict(self.curve).get(self.rounds)
+    valid_auc: float | None = None
 
     def importances(self) -> list[tuple[str, int]]:
         return list(zip(self.predictors, split_counts(self.model, self.rounds, len(self.predictors))))
@@ -175,38 +205,27 @@ def fit_vectors(train: DataFrame, valid: DataFrame, predictors: list[str], fills
     """``fit_classifier`` on rows that already carry the assembled ``__features`` vector."""
     train_m = train.select(F.col(label).cast("double").alias(label), _FEATURES).persist()
     valid_m = valid.select(F.col(label).cast("double").alias(label), _FEATURES).persist()
+    rounds = params.max_iter
     try:
-        gbt = GBTClassifier(
-            featuresCol=_FEATURES, labelCol=label, maxIter=params.max_iter, maxDepth=params.max_depth,
-            stepSize=params.step_size, subsamplingRate=params.subsampling_rate,
-            featureSubsetStrategy=params.feature_subset, minInstancesPerNode=params.min_instances_per_node,
-            maxBins=params.max_bins, seed=params.seed, checkpointInterval=10,
-        )
-        model = gbt.fit(train_m)
-        curve = staged_auc(model, valid_m, label)
+        while True:
+            gbt = GBTClassifier(
+                featuresCol=_FEATURES, labelCol=label, maxIter=rounds, maxDepth=params.max_depth,
+                stepSize=params.step_size, subsamplingRate=params.subsampling_rate,
+                featureSubsetStrategy=params.feature_subset, minInstancesPerNode=params.min_instances_per_node,
+                maxBins=params.max_bins, seed=params.seed, checkpointInterval=10,
+            )
+            model = gbt.fit(train_m)
+            curve = staged_auc(model, valid_m, label)
+            best = best_round(curve, params.patience)
+            if rounds - best >= params.patience or rounds >= params.most_rounds:
+                break
+            rounds = min(2 * rounds, params.most_rounds)
+        fitted = BoostedModel(model, list(predictors), fills, best, curve)
+        fitted.valid_auc = roc_auc(fitted.predict_vectors(valid_m, [label]), label, "score").first().auc
     finally:
         train_m.unpersist()
         valid_m.unpersist()
-    return BoostedModel(model, list(predictors), fills, best_round(curve, params.patience), curve)
-
-
-def fit_regressor(train: DataFrame, predictors: list[str], label: str,
-                  params: BoostParams = IMPUTE_PARAMS) -> BoostedModel:
-    """Train a boosted regression ensemble on the rows of ``train`` where ``label`` is present."""
-    rows = train.where(qcol(label).isNotNull())
-    fills = fit_fill_values(rows, predictors)
-    matrix = assemble(rows, predictors, fills, [label]).persist()
-    try:
-        model = _regressor(params, label).fit(matrix.withColumn(label, F.col(label).cast("double")))
-    finally:
-        matrix.unpersist()
-    return BoostedModel(model, list(predictors), fills, len(model.trees))
-
-
-def regress(fitted: BoostedModel, df: DataFrame, keep: list[str], out: str) -> DataFrame:
-    """Regression output of the ensemble: the weighted sum of its trees."""
-    matrix = assemble(df, fitted.predictors, fitted.fills, keep)
-    return fitted.model.setFeaturesCol(_FEATURES).setPredictionCol(out).transform(matrix).select(*map(qcol, keep), out)
+    return fitted
 
 
 def _regressor(params: BoostParams, label: str) -> GBTRegressor:
@@ -218,12 +237,41 @@ def _regressor(params: BoostParams, label: str) -> GBTRegressor:
     )
 
 
+def _fit_imputation(rows: DataFrame, params: BoostParams) -> tuple[object, int, float, float]:
+    """Model, rounds to use, step from the mean towards the prediction, and the mean of ``__label``.
+
+    A quarter of the rows is held out. For every number of rounds the best step is the regression of
+    the held-out values on the predictions; the pair with the lowest squared error is kept.
+    """
+    parts = rows.withColumn("__held", F.pmod(F.xxhash64(vector_to_array(F.col(_FEATURES))), F.lit(4)) == 0)
+    mean = rows.agg(F.avg("__label")).first()[0]
+    if parts.where(~F.col("__held")).isEmpty():
+        return None, 0, 0.0, mean
+    model = _regressor(params, "__label").fit(parts.where(~F.col("__held")))
+    trees = read_trees(model)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((2, len(trees.roots)))
+        for batch in batches:
+            if len(batch):
+                off = trees.margins(np.stack(batch["x"])) - mean
+                total += np.stack([(off * off).sum(axis=0), (off * (batch["y"].to_numpy() - mean)[:, None]).sum(axis=0)])
+        yield pd.DataFrame({"m": np.arange(len(trees.roots)), "square": total[0], "product": total[1]})
+
+    sums = parts.where("__held").select(F.col("__label").alias("y"), vector_to_array(F.col(_FEATURES)).alias("x")).mapInPandas(
+        measure, "m long, square double, product double").groupBy("m").agg(F.sum("square"), F.sum("product")).collect()
+    gains = [(max(p, 0.0) ** 2 / s, -m, max(p, 0.0) / s) for m, s, p in sums if s > 0]
+    gain, m, step = max(gains, default=(0.0, 0, 0.0))
+    return model, 1 - m, min(step, 1.0) * IMPUTE_CAUTION if gain else 0.0, mean
+
+
 def model_impute(df: DataFrame, targets: list[str], predictors: list[str], by: str = "split",
-                 params: BoostParams = IMPUTE_PARAMS, min_rows: int = 20, parallelism: int = 8) -> DataFrame:
+                 params: BoostParams = IMPUTE_PARAMS, parallelism: int = 8) -> DataFrame:
     """Fill each target column where it is missing with a regression ensemble trained, per ``by``
     group, on that group's rows where the target is present. Present values are never changed.
 
-    A group with fewer than ``min_rows`` present values borrows a model trained on all groups.
+    Predictions are drawn towards the group's mean as far as held-out rows ask for, so a column that
+    can't be predicted gets its mean. A group without any present value raises ``ValueError``.
     The input is first checkpointed to the session's checkpoint folder, so the fills and every fit
     read stored rows instead of re-planning and re-running the input's lineage; up to
     ``parallelism`` independent fits run as concurrent Spark jobs. The result is checkpointed too.
@@ -236,34 +284,29 @@ def model_impute(df: DataFrame, targets: list[str], predictors: list[str], by: s
     base = df.checkpoint()
     fills = fit_fill_values(base, predictors)
     matrix = assemble(base, predictors, fills, list(df.columns)).persist()
-    groups = sorted(r[0] for r in matrix.select(qcol(by)).distinct().collect() if r[0] is not None)
-    tasks = [(ti, target, gi, group) for ti, target in enumerate(targets) for gi, group in enumerate(groups)]
+    present = matrix.groupBy(qcol(by).alias("group")).agg(*(F.count(qcol(t)).alias(f"n{k}") for k, t in enumerate(targets)))
+    counts = {r["group"]: r for r in present.collect() if r["group"] is not None}
+    for group, row in counts.items():
+        for k, target in enumerate(targets):
+            if not row[f"n{k}"]:
+                raise ValueError(f"{target} has no value to learn from where {by} is {group!r}")
+    tasks = [(k, target, group) for k, target in enumerate(targets) for group in sorted(counts)]
 
     def fit(task):
-        _, target, _, group = task
+        _, target, group = task
         rows = matrix.where((qcol(by) == F.lit(group)) & qcol(target).isNotNull())
-        if rows.limit(min_rows).count() < min_rows:
-            rows = matrix.where(qcol(target).isNotNull())
-        return _regressor(params, "__label").fit(rows.select(_FEATURES, qcol(target).cast("double").alias("__label")))
+        return _fit_imputation(rows.select(_FEATURES, qcol(target).cast("double").alias("__label")), params)
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
         models = list(pool.map(fit, tasks))
-    out = matrix
-    pred_cols: dict[str, list[tuple[str, str]]] = {t: [] for t in targets}
-    for (ti, target, gi, group), model in zip(tasks, models):
-        name = f"__imp{ti}_{gi}"
-        out = model.setPredictionCol(name).transform(out)
-        pred_cols[target].append((group, name))
-    cols = []
-    for c in df.columns:
-        if c in pred_cols:
-            filled = None
-            for group, name in pred_cols[c]:
-                filled = (F.when(qcol(by) == F.lit(group), F.col(name)) if filled is None
-                          else filled.when(qcol(by) == F.lit(group), F.col(name)))
-            cols.append(F.coalesce(qcol(c), filled).alias(c))
-        else:
-            cols.append(qcol(c))
-    result = out.select(*cols).checkpoint()
+    out, filled = matrix, {}
+    for (k, target, group), (model, rounds, step, mean) in zip(tasks, models):
+        value = F.lit(mean)
+        if step:
+            out, terms = _tree_columns(model, out, rounds, f"__t{len(filled)}_{k}_{group}_")
+            value = value + F.lit(step) * (sum(terms[1:], terms[0]) - F.lit(mean))
+        filled.setdefault(target, []).append((qcol(by) == F.lit(group), value))
+    columns = [F.coalesce(qcol(c), *(F.when(own, value) for own, value in filled.get(c, []))).alias(c) for c in df.columns]
+    result = out.select(*columns).checkpoint()
     matrix.unpersist()
     return result

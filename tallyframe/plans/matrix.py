@@ -182,9 +182,11 @@ def orphan_history_count(spark: SparkSession, root: str) -> DataFrame:
     for name in ("bureau", "previous_application", "pos_cash_balance", "installments_payments",
                  "credit_card_balance", "bureau_balance"):
         key, known = ("SK_ID_BUREAU", loans) if name == "bureau_balance" else (KEY, apps)
-        rows = read_table(spark, root, name).select(key).join(known, key, "left")
-        frames.append(rows.agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("__known").isNull()).alias("orphan_rows")
+        # Counted by owner before the join, so one owner's huge history is one row of it.
+        owners = read_table(spark, root, name).groupBy(key).agg(F.count(F.lit(1)).alias("__n")).join(known, key, "left")
+        frames.append(owners.agg(
+            F.coalesce(F.sum("__n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("__known").isNull(), F.col("__n"))), F.lit(0)).alias("orphan_rows")
         ).select(F.lit(name).alias("table"), "rows", "orphan_rows"))
     out = frames[0]
     for f in frames[1:]:

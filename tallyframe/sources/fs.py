@@ -58,6 +58,7 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
     row = (
         spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
         .load(paths)
         .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
         .agg(F.count(F.lit(1)).alias("files"), F.sum("h").alias("total"),

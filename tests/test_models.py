@@ -1,11 +1,14 @@
 """Invariants of the boosted-tree operators on small synthetic rows built here."""
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators.metrics import roc_auc
-from tallyframe.operators.models import BoostParams, best_round, fit_classifier, model_impute
+from tallyframe.operators.models import FEATURES, BoostParams, assemble, best_round, fit_classifier, model_impute
+from tallyframe.operators.trees import read_trees
 
-SMALL = BoostParams(max_iter=8, max_depth=3, min_instances_per_node=5)
+SMALL = BoostParams(max_iter=8, max_depth=3, min_instances_per_node=5, patience=5)
 
 
 def _rows(spark, n=600):
@@ -25,11 +28,31 @@ def test_classifier_finds_signal_and_ignores_constant(spark):
     fit = fit_classifier(train, valid, ["signal", "noise", "constant", "gappy"], "TARGET", SMALL)
     imp = dict(fit.importances())
     assert imp["constant"] == 0 and imp["signal"] > 0
-    assert 1 <= fit.rounds <= SMALL.max_iter and fit.valid_auc > 0.8
+    assert fit.valid_auc > 0.8
+    # Training went on until enough rounds had passed without a gain.
+    assert len(fit.curve) - fit.rounds >= SMALL.patience
     scored = fit.predict(valid, ["SK_ID_CURR", "TARGET"])
     stats = scored.agg(F.min("score"), F.max("score"), F.count("score"), F.count("*")).first()
     assert 0.0 <= stats[0] <= stats[1] <= 1.0 and stats[2] == stats[3]
-    assert roc_auc(scored, "TARGET", "score").first().auc == fit.valid_auc
+    assert roc_auc(scored, "TARGET", "score").first().auc == pytest.approx(fit.valid_auc)
+
+
+def test_rounds_double_while_they_help(spark):
+    df = _rows(spark)
+    train, valid = df.where(F.col("SK_ID_CURR") % 4 != 0), df.where(F.col("SK_ID_CURR") % 4 == 0)
+    fit = fit_classifier(train, valid, ["signal", "noise"], "TARGET", BoostParams(max_iter=2, patience=2, max_depth=2))
+    assert len(fit.curve) > 2 and len(fit.curve) - fit.rounds >= 2
+    capped = fit_classifier(train, valid, ["signal", "noise"], "TARGET", BoostParams(max_iter=2, most_rounds=3, patience=9, max_depth=2))
+    assert len(capped.curve) == 3
+
+
+def test_trees_read_into_arrays_score_like_the_model(spark):
+    df = _rows(spark)
+    fit = fit_classifier(df, df, ["signal", "noise", "gappy"], "TARGET", SMALL)
+    rows = assemble(df, fit.predictors, fit.fills, ["SK_ID_CURR"])
+    want = [r.rawPrediction[1] for r in fit.model.transform(rows).orderBy("SK_ID_CURR").collect()]
+    vectors = np.array([r[FEATURES].toArray() for r in rows.orderBy("SK_ID_CURR").collect()])
+    np.testing.assert_allclose(read_trees(fit.model).margins(vectors)[:, -1] * 2, np.array(want) * 2, rtol=1e-9)
 
 
 def test_best_round_patience():
@@ -47,3 +70,31 @@ def test_model_impute_keeps_present_values(spark):
     assert joined.where(F.col("f.target_col").isNull()).count() == 0
     changed = joined.where(F.col("d.target_col").isNotNull() & (F.col("f.target_col") != F.col("d.target_col")))
     assert changed.count() == 0
+
+
+def test_imputation_beats_the_mean_on_hidden_values(spark):
+    df = _rows(spark, 1000).withColumn("split", F.when(F.col("SK_ID_CURR") % 4 == 0, "test").otherwise("train"))
+    df = df.withColumn("known", F.col("signal") * 2 + F.rand(9)).withColumn("chance", F.rand(10)).checkpoint()
+    hidden = F.pmod(F.xxhash64("SK_ID_CURR"), F.lit(5)) == 0
+    gappy = df.select("SK_ID_CURR", "split", "signal", "noise", *(F.when(~hidden, F.col(c)).alias(c) for c in ("known", "chance")))
+    filled = model_impute(gappy, ["known", "chance"], ["signal", "noise"])
+    both = df.where(hidden).alias("d").join(filled.alias("f"), "SK_ID_CURR")
+    for column, most in (("known", 0.2), ("chance", 1.05)):
+        means = {r.split: r.m for r in gappy.groupBy("split").agg(F.avg(column).alias("m")).collect()}
+        for split, mean in means.items():
+            error, plain = both.where(F.col("d.split") == split).agg(
+                F.avg(F.pow(F.col(f"f.{column}") - F.col(f"d.{column}"), 2)), F.avg(F.pow(F.col(f"d.{column}") - mean, 2))).first()
+            assert error < most * plain
+
+
+def test_imputation_needs_a_present_value_in_every_group(spark):
+    df = _rows(spark, 50).withColumn("split", F.lit("train")).withColumn("empty", F.lit(None).cast("double"))
+    with pytest.raises(ValueError, match="no value to learn from"):
+        model_impute(df, ["empty"], ["signal"])
+
+
+def test_auc_keeps_groups_without_usable_rows(spark):
+    rows = [("a", 1, 0.9), ("a", 0, 0.1), ("b", 1, None), ("c", None, 0.4), ("d", 1, float("nan")), ("e", 1, 0.5)]
+    got = roc_auc(spark.createDataFrame(rows, "g string, y int, s double"), "y", "s", by=["g"]).collect()
+    assert {r.g: (r.rows, r.positives, r.auc) for r in got} == {
+        "a": (2, 1, 1.0), "b": (0, 0, None), "c": (0, 0, None), "d": (0, 0, None), "e": (1, 1, None)}
