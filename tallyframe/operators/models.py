@@ -42,7 +42,7 @@ class BoostParams:
 
     max_iter: int = 240
     most_rounds: int = 10_000
-    max_depth: int = 3
+    max_depth: int = 2
     step_size: float = 0.2
     subsampling_rate: float = 0.87
     feature_subset: str = "all"
@@ -212,7 +212,7 @@ def fit_vectors(train: DataFrame, valid: DataFrame, predictors: list[str], fills
                 featuresCol=_FEATURES, labelCol=label, maxIter=rounds, maxDepth=params.max_depth,
                 stepSize=params.step_size, subsamplingRate=params.subsampling_rate,
                 featureSubsetStrategy=params.feature_subset, minInstancesPerNode=params.min_instances_per_node,
-                maxBins=params.max_bins, seed=params.seed, checkpointInterval=10,
+                maxBins=params.max_bins, seed=params.seed, checkpointInterval=40,
             )
             model = gbt.fit(train_m)
             curve = staged_auc(model, valid_m, label)
@@ -233,7 +233,7 @@ def _regressor(params: BoostParams, label: str) -> GBTRegressor:
         featuresCol=_FEATURES, labelCol=label, maxIter=params.max_iter, maxDepth=params.max_depth,
         stepSize=params.step_size, subsamplingRate=params.subsampling_rate,
         featureSubsetStrategy=params.feature_subset, minInstancesPerNode=params.min_instances_per_node,
-        maxBins=params.max_bins, seed=params.seed, checkpointInterval=10,
+        maxBins=params.max_bins, seed=params.seed, checkpointInterval=40,
     )
 
 
