@@ -182,13 +182,19 @@ class BoostedModel:
         return self.predict_vectors(assemble(df, self.predictors, self.fills, keep), keep, out)
 
     def predict_vectors(self, matrix: DataFrame, keep: list[str], out: str = "score") -> DataFrame:
-        """``predict`` on rows that already carry the assembled ``__features`` vector."""
-        with_trees, terms = _tree_columns(self.model, matrix, self.rounds)
-        margin = terms[0]
-        for t in terms[1:]:
-            margin = margin + t
-        prob = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))
-        return with_trees.select(*map(qcol, keep), prob.alias(out))
+        """``predict`` on rows that already carry the assembled ``__features`` vector.
+
+        All trees are walked in one step; a plan with a column per tree takes minutes to analyse once
+        there are hundreds of them.
+        """
+        trees = read_trees(self.model, self.rounds)
+
+        @F.pandas_udf("double")
+        def share(rows: pd.Series) -> pd.Series:
+            parts = [trees.margins(np.stack(rows.iloc[k:k + 1024]))[:, -1] for k in range(0, len(rows), 1024)]
+            return pd.Series(1 / (1 + np.exp(-2 * np.concatenate([np.empty(0), *parts]))))
+
+        return matrix.select(*map(qcol, keep), share(vector_to_array(F.col(_FEATURES))).alias(out))
 
 
 def fit_classifier(train: DataFrame, valid: DataFrame, predictors: list[str], label: str = "TARGET",

@@ -35,10 +35,11 @@ class Trees(NamedTuple):
         return np.cumsum(self.values[at] * self.weights, axis=1)
 
 
-def read_trees(model) -> Trees:
-    """The trees of a fitted MLlib ensemble on numeric predictors."""
+def read_trees(model, rounds: int | None = None) -> Trees:
+    """The trees of a fitted MLlib ensemble on numeric predictors, or the first ``rounds`` of them."""
+    kept = model.trees[:rounds]
     features, thresholds, lower, upper, values, roots = [], [], [], [], [], []
-    for tree in model.trees:
+    for tree in kept:
         roots.append(len(features))
         waiting: list[int] = []  # split nodes whose upper branch comes next
         parent = None
@@ -57,5 +58,5 @@ def read_trees(model) -> Trees:
             parent = (node, lower) if split else None
             if split:
                 waiting.append(node)
-    return Trees(*map(np.array, (features, thresholds, lower, upper, values, roots)), np.array(model.treeWeights),
-                 max((tree.depth for tree in model.trees), default=0))
+    return Trees(*map(np.array, (features, thresholds, lower, upper, values, roots)), np.array(model.treeWeights[:rounds]),
+                 max((tree.depth for tree in kept), default=0))
