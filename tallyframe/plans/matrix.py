@@ -86,15 +86,16 @@ def feature_store_refresh(spark: SparkSession, root: str, force: bool = False) -
     return out
 
 
-def assembled_matrix(spark: SparkSession, root: str, names=BLOCK_NAMES, pooled: bool = False) -> DataFrame:
+def assembled_matrix(spark: SparkSession, root: str, names=BLOCK_NAMES, pooled: bool = False,
+                     splits=None) -> DataFrame:
     """Stored blocks, refreshed if needed, placed side by side on the key (duplicate names rejected)."""
     store, _ = refresh_store(spark, root, pooled=pooled)
-    return assemble_blocks({n: block_read(spark, store, n) for n in names})
+    return assemble_blocks({n: block_read(spark, store, n, splits) for n in names})
 
 
-def block_assembly(spark: SparkSession, root: str) -> DataFrame:
-    """The wide matrix assembled from the stored blocks."""
-    return assembled_matrix(spark, root)
+def block_assembly(spark: SparkSession, root: str, names=BLOCK_NAMES, splits=None) -> DataFrame:
+    """The stored blocks called ``names``, side by side; ``splits`` (``train``, ``test``) limits the rows."""
+    return assembled_matrix(spark, root, names, splits=splits)
 
 
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ The projection is a plain ``select``: Catalyst still prunes columns and pushes f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +15,19 @@ from tallyframe.functions import nan_to_null, qcol
 from tallyframe.sources.schemas import DECLARED, MISSING_TOKENS
 
 
+_WHOLE = r"\A[+-]?[0-9]+(\.0+)?\z"
+_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def parse_text(c: Column, target: str) -> Column:
+    """Text as a value of type ``target``, or null if it isn't one. Whole numbers may end in ``.0``."""
+    if target in ("tinyint", "smallint", "int", "bigint"):
+        return F.when(c.rlike(_WHOLE), F.regexp_replace(c, r"\.0+", "").try_cast(target))
+    if target in ("float", "double"):
+        return F.when(c.rlike(_NUMBER), c.try_cast(target))
+    return c if target == "string" else c.try_cast(target)
+
+
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
@@ -26,6 +39,8 @@ def apply_declared_types(df: DataFrame, declared: dict[str, str]) -> DataFrame:
         c = qcol(field.name)
         target = declared.get(field.name)
         if target is not None and field.dataType.simpleString() != target:
+            if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+                c = nan_to_null(c)
             c = c.try_cast(target) if isinstance(field.dataType, T.StringType) else c.cast(target)
         is_float = (target in ("double", "float")) or (
             target is None and isinstance(field.dataType, (T.DoubleType, T.FloatType))
@@ -42,24 +57,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return apply_declared_types(df, DECLARED.get(name, {}))
 
 
-def csv_scan(spark: SparkSession, path: str, declared: dict[str, str] | None = None) -> DataFrame:
-    """Read a headed CSV export.
+def csv_scan(spark: SparkSession, path: str, declared: dict[str, str] | None = None,
+             multi_line: bool = False) -> DataFrame:
+    """Read a headed CSV export, in which a doubled quote inside quotes is one quote.
 
     With ``declared`` types every column is read as text, missing tokens become NULL and the text
-    is cast with ``try_cast`` (an unparsable value becomes NULL instead of failing the job).
-    Without it, types are inferred, which needs an extra pass over the file.
+    is parsed (an unparsable value becomes NULL instead of failing the job; ``1.0`` is a whole number).
+    Without it, types are inferred, which needs an extra pass over the file. ``multi_line`` allows line
+    breaks inside quotes; a file is then read by one task.
     """
     if declared is None:
-        df = spark.read.csv(path, header=True, inferSchema=True, nanValue="NaN")
+        df = spark.read.csv(path, header=True, inferSchema=True, nanValue="NaN", escape='"', multiLine=multi_line)
         return apply_declared_types(df, {})
-    raw = spark.read.csv(path, header=True, inferSchema=False)
+    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=multi_line)
     cols = []
     for name in raw.columns:
         c = qcol(name)
         c = F.when(F.trim(c).isin(*MISSING_TOKENS), F.lit(None)).otherwise(c)
         target = declared.get(name)
         if target is not None and target != "string":
-            c = c.try_cast(target)
+            c = parse_text(F.trim(c), target)
         cols.append(c.alias(name))
     return apply_declared_types(raw.select(*cols), declared)
 
