@@ -19,7 +19,8 @@ from tallyframe.llm.textarrays import Text, chunks
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 19
+WORDS_AT_ONCE = 1 << 16
 
 # First code points of ranges that belong to one script, in ascending order; 0 ends a known range.
 SCRIPT_STARTS = (
@@ -123,6 +124,17 @@ def fit(labelled: DataFrame, documents_per_language: int = 4000) -> Model:
     return Model(languages, np.ascontiguousarray(scores.T, dtype=np.float32), uses.T)
 
 
+def word_scores(words: Words, table: np.ndarray) -> np.ndarray:
+    """Score of each word in each language, some words at a time, so that a long text needs little memory."""
+    scores = np.empty((len(words.firsts), table.shape[1]), dtype=table.dtype)
+    stops = np.append(words.firsts, len(words.buckets))
+    for k in range(0, len(scores), WORDS_AT_ONCE):
+        firsts = stops[k:k + WORDS_AT_ONCE + 1]
+        own = table[words.buckets[firsts[0]:firsts[-1]]]
+        np.add.reduceat(own, firsts[:-1] - firsts[0], axis=0, out=scores[k:k + WORDS_AT_ONCE])
+    return scores
+
+
 def best_path(scores: np.ndarray, rows: np.ndarray, penalty: float) -> np.ndarray:
     """The language of each unit of text on its row's best path, all rows in step.
 
@@ -178,7 +190,7 @@ def identify(docs: DataFrame, model: Model, penalty: float = 12.0) -> DataFrame:
             words, n = split_words(text), len(text)
             letters = np.diff(np.append(words.firsts, len(words.buckets)))
             if len(words.firsts):
-                scores = np.add.reduceat(table[words.buckets], words.firsts, axis=0)
+                scores = word_scores(words, table)
                 fits = uses[words.scripts]
                 fits |= ~fits.any(axis=1, keepdims=True)
                 lowest = scores.min(axis=1, keepdims=True) - penalty

@@ -51,7 +51,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the rolling-hash multiplier and of its inverse, for at least ``n`` positions."""
-    return _powers(1 << max(16, int(n).bit_length()))
+    return _powers(1 << max(20, int(n).bit_length()))
 
 
 class Text:
@@ -129,7 +129,8 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, Text]]:
     """Cut record batches between rows so that each part holds about ``limit`` bytes of text.
 
-    A longer text makes a part of its own and is never cut.
+    A longer text makes a part of its own and is never cut. Memory that Arrow keeps for later is given
+    back at the end, as the worker process stays for other tasks.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -143,6 +144,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
             part = batch.slice(start, stop - start)
             yield part, Text(part.column(column))
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def per_row(rows: np.ndarray, n: int, weights: np.ndarray | None = None) -> np.ndarray:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.textarrays import Text, chunks, per_row
 
-PIECE_CHUNK_BYTES = 8 << 20
-CACHED_PIECES = 300_000
+PIECE_CHUNK_BYTES = 4 << 20
+CACHED_PIECES = 150_000
 _ENCODE_AT_ONCE = 4096
 
 # Lead bytes of the characters outside ASCII that count as white space.
