@@ -183,10 +183,13 @@ def application_category_codes(spark: SparkSession, root: str) -> DataFrame:
     return factorize(apps, CODED, KEY)
 
 
-def peer_ratio_block(spark: SparkSession, root: str) -> DataFrame:
-    """Each amount divided by the mean of the applicant's peer group, within the split, for seven attributes."""
+def peer_ratio_block(spark: SparkSession, root: str, pooled: bool = False) -> DataFrame:
+    """Each amount divided by the mean of the applicant's peer group, for seven attributes.
+
+    Peers are the applicants of the same split, or with ``pooled`` those of both splits.
+    """
     apps = cleaned_applications(spark, root).select(KEY, "split", *PEER_AMOUNTS, *PEER_KEYS)
-    out = ratio_to_group_mean(apps, PEER_AMOUNTS, PEER_KEYS, by=["split"])
+    out = ratio_to_group_mean(apps, PEER_AMOUNTS, PEER_KEYS, by=[] if pooled else ["split"])
     return out.drop(*PEER_AMOUNTS, *PEER_KEYS)
 
 

@@ -117,11 +117,11 @@ def lean_bureau_block(spark: SparkSession, root: str) -> DataFrame:
     return bureau_segments(spark, root, LEAN_BUREAU_SPEC)
 
 
-def _bureau_share_parts(bureau: DataFrame, balance: DataFrame):
+def _bureau_share_parts(bureau: DataFrame, balance: DataFrame, nan_dummies: bool = True):
     """Loans with their month rollup and per-status month fractions (one pass over ``bureau_balance``),
     the per-applicant share aggregates, and their (column, value, feature, wide name, alias) entries."""
-    vocab = collect_vocabulary(category_vocabulary(bureau, list(BUREAU_TEXT)))
-    status_vocab = collect_vocabulary(category_vocabulary(balance, ["STATUS"]))["STATUS"]
+    vocab = collect_vocabulary(category_vocabulary(bureau, list(BUREAU_TEXT)), with_null=nan_dummies)
+    status_vocab = collect_vocabulary(category_vocabulary(balance, ["STATUS"]), with_null=nan_dummies).get("STATUS", [])
     statuses = [v for v, _ in status_vocab]
     months = balance.groupBy(LOAN).agg(
         F.min("MONTHS_BALANCE").alias("MONTHS_BALANCE_MIN"),
@@ -132,8 +132,8 @@ def _bureau_share_parts(bureau: DataFrame, balance: DataFrame):
     loans = bureau.join(months, LOAN, "left").withColumn("CREDIT_ACTIVE_int", indicator("CREDIT_ACTIVE", "Active"))
     aggs, entries = [], []
     for column in BUREAU_TEXT:
-        values = [v for v, _ in vocab[column]]
-        dummies = [d for _, d in vocab[column]]
+        values = [v for v, _ in vocab.get(column, [])]
+        dummies = [d for _, d in vocab.get(column, [])]
         names = [f"__sh_{column}_{i}" for i in range(len(values))]
         aggs.extend(share_columns(column, values, names))
         entries.extend(
@@ -160,12 +160,15 @@ def bureau_category_shares(spark: SparkSession, root: str) -> DataFrame:
     return explode_rows(wide, [KEY, "split"], rows)
 
 
-def bureau_wide(spark: SparkSession, root: str, spec=BUREAU_SPEC, with_shares: bool = True) -> DataFrame:
+def bureau_wide(spark: SparkSession, root: str, spec=BUREAU_SPEC, with_shares: bool = True,
+                nan_dummies: bool = True) -> DataFrame:
     """The bureau block as one wide row per applicant with history (``{SEGMENT}_{column}_{FUNCTION}``),
-    plus the all-loans category and monthly-status shares, all in one aggregation pass per level."""
+    plus the all-loans category and monthly-status shares, all in one aggregation pass per level.
+
+    Without ``nan_dummies`` there are no shares of missing values."""
     bureau, balance = read_table(spark, root, "bureau"), read_table(spark, root, "bureau_balance")
     if with_shares:
-        loans, extra, entries = _bureau_share_parts(bureau, balance)
+        loans, extra, entries = _bureau_share_parts(bureau, balance, nan_dummies)
     else:
         loans, extra, entries = loan_rollup(bureau, balance), [], []
     segments = {

@@ -22,8 +22,9 @@ POS_SPEC = {
 }
 
 
-def _status_share_parts(df: DataFrame, prefix: str):
-    vocab = collect_vocabulary(category_vocabulary(df, ["NAME_CONTRACT_STATUS"]))["NAME_CONTRACT_STATUS"]
+def _status_share_parts(df: DataFrame, prefix: str, nan_dummies: bool = True):
+    found = collect_vocabulary(category_vocabulary(df, ["NAME_CONTRACT_STATUS"]), with_null=nan_dummies)
+    vocab = found.get("NAME_CONTRACT_STATUS", [])
     values = [v for v, _ in vocab]
     names = [f"__sh{i}" for i in range(len(values))]
     aggs = share_columns("NAME_CONTRACT_STATUS", values, names)
@@ -32,8 +33,8 @@ def _status_share_parts(df: DataFrame, prefix: str):
     return aggs, entries
 
 
-def pos_cash_aggregates(pos: DataFrame, with_shares: bool = False):
-    aggs, entries = _status_share_parts(pos, "POS_") if with_shares else ([], [])
+def pos_cash_aggregates(pos: DataFrame, with_shares: bool = False, nan_dummies: bool = True):
+    aggs, entries = _status_share_parts(pos, "POS_", nan_dummies) if with_shares else ([], [])
     cols = spec_columns(POS_SPEC, "POS_") + [F.count(F.lit(1)).alias("POS_COUNT")] + aggs
     return pos.groupBy(KEY).agg(*cols), entries
 
@@ -54,8 +55,8 @@ def pos_cash_category_shares(spark: SparkSession, root: str) -> DataFrame:
     return explode_rows(wide, [KEY, "split"], rows)
 
 
-def pos_cash_wide(spark: SparkSession, root: str) -> DataFrame:
-    agg, entries = pos_cash_aggregates(read_table(spark, root, "pos_cash_balance"), with_shares=True)
+def pos_cash_wide(spark: SparkSession, root: str, nan_dummies: bool = True) -> DataFrame:
+    agg, entries = pos_cash_aggregates(read_table(spark, root, "pos_cash_balance"), with_shares=True, nan_dummies=nan_dummies)
     renames = {n: w for _, _, w, n in entries}
     return agg.select(*[F.col(c).alias(renames.get(c, c)) for c in agg.columns])
 

@@ -47,10 +47,10 @@ def block_builders(spark: SparkSession, root: str, pooled: bool = False,
 
     return {
         "application": lambda: app.application_frame(spark, root, preset),
-        "peer_ratio": lambda: app.peer_ratio_block(spark, root),
-        "bureau": lambda: on_spine(bureau.bureau_wide(spark, root, bureau_spec)),
-        "previous_application": lambda: on_spine(previous.previous_wide(spark, root, prev_spec)),
-        "pos_cash": lambda: on_spine(history.pos_cash_wide(spark, root)),
+        "peer_ratio": lambda: app.peer_ratio_block(spark, root, pooled),
+        "bureau": lambda: on_spine(bureau.bureau_wide(spark, root, bureau_spec, nan_dummies=not pooled)),
+        "previous_application": lambda: on_spine(previous.previous_wide(spark, root, prev_spec, nan_dummies=not pooled)),
+        "pos_cash": lambda: on_spine(history.pos_cash_wide(spark, root, nan_dummies=not pooled)),
         "installments": lambda: on_spine(history.installments_aggregates(history.installment_lateness(spark, root),
                                                                          inst_spec)),
         "credit_card": lambda: on_spine(history.credit_card_wide(spark, root, card_stats, nan_dummies=not pooled)),

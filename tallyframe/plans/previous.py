@@ -83,14 +83,14 @@ def lean_previous_block(spark: SparkSession, root: str) -> DataFrame:
     return previous_segments(spark, root, LEAN_PREVIOUS_SPEC)
 
 
-def _share_parts(prev: DataFrame):
+def _share_parts(prev: DataFrame, nan_dummies: bool = True):
     """Share aggregates for every text column value, and their (column, value, feature, wide name, alias)."""
     columns = string_columns(prev)
-    vocab = collect_vocabulary(category_vocabulary(prev, columns))
+    vocab = collect_vocabulary(category_vocabulary(prev, columns), with_null=nan_dummies)
     aggs, entries = [], []
     for column in columns:
-        values = [v for v, _ in vocab[column]]
-        dummies = [d for _, d in vocab[column]]
+        values = [v for v, _ in vocab.get(column, [])]
+        dummies = [d for _, d in vocab.get(column, [])]
         names = [f"__sh_{column}_{i}" for i in range(len(values))]
         aggs.extend(share_columns(column, values, names))
         entries.extend(
@@ -113,13 +113,15 @@ def previous_category_shares(spark: SparkSession, root: str) -> DataFrame:
     return explode_rows(wide, [KEY, "split"], rows)
 
 
-def previous_wide(spark: SparkSession, root: str, spec=PREVIOUS_SPEC, with_shares: bool = True) -> DataFrame:
+def previous_wide(spark: SparkSession, root: str, spec=PREVIOUS_SPEC, with_shares: bool = True,
+                  nan_dummies: bool = True) -> DataFrame:
     """The block as one wide row per applicant with history, including the PREV_ category shares.
 
-    Segment aggregates and shares are computed in the same aggregation pass.
+    Segment aggregates and shares are computed in the same aggregation pass. Without ``nan_dummies``
+    there are no shares of missing values.
     """
     prev = clean(read_table(spark, root, "previous_application"))
-    extra, entries = _share_parts(prev) if with_shares else ([], [])
+    extra, entries = _share_parts(prev, nan_dummies) if with_shares else ([], [])
     wide = segment_aggregate(prev, [KEY], spec, _segments(), extra=extra)
     renames = {n: w for _, _, _, w, n in entries}
     return wide.select(*[F.col(c).alias(renames.get(c, c)) for c in wide.columns])

@@ -81,16 +81,13 @@ def _streaming_spec_columns(spec) -> list:
     return cols + [F.count(F.lit(1)).alias("INSTAL_COUNT")]
 
 
-def start_installments_block(spark: SparkSession, source_dir: str, spine: DataFrame, work_dir: str,
-                             files_per_batch: int = 1, available_now: bool = True,
-                             spec=INSTALLMENTS_SPEC) -> StreamingQuery:
+def start_installments_block(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1,
+                             available_now: bool = True, spec=INSTALLMENTS_SPEC) -> StreamingQuery:
     """Start the repayment block over ``installments_payments`` files appended to ``source_dir``.
 
-    Rows of applicants outside the static ``spine`` are dropped by a stream-static semi-join before
-    they reach the aggregation state.
+    Every applicant with payments is kept; ``current_installments_block`` picks those of the spine.
     """
     rows = lateness(_source(spark, source_dir, INSTALLMENTS_PAYMENTS, files_per_batch))
-    rows = rows.join(spine.select(KEY), KEY, "left_semi")
     agg = rows.groupBy(KEY).agg(*_streaming_spec_columns(spec))
     sets = [c for c in agg.columns if c.startswith("__set_")]
     agg = agg.select(*[c for c in agg.columns if c not in sets],

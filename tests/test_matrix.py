@@ -1,8 +1,10 @@
 """The wide matrix: joining bare aggregates to the applicant rows equals joining spine-attached blocks."""
 
+import numpy as np
+
 from tallyframe.operators.tables import assemble_blocks
 from tallyframe.plans.matrix import BLOCK_NAMES, block_builders, pooled_feature_matrix
-from tallyframe.plans.spine import spine
+from tallyframe.plans.spine import applications, spine
 
 
 def test_direct_matrix_equals_attached_blocks(spark, odd):
@@ -18,3 +20,17 @@ def test_matrix_has_one_row_per_spine_applicant(spark, odd):
     direct = pooled_feature_matrix(spark, odd)
     assert direct.count() == spine(spark, odd).count()
     assert direct.select("SK_ID_CURR").distinct().count() == direct.count()
+
+
+def test_pooled_matrix_pools_both_splits(spark, odd):
+    """A peer group's mean covers train and test, and no column describes missing categories."""
+    pooled = pooled_feature_matrix(spark, odd)
+    assert not [c for c in pooled.columns if "_nan" in c]
+    apps = applications(spark, odd).select("SK_ID_CURR", "NAME_INCOME_TYPE", "AMT_INCOME_TOTAL").toPandas()
+    own = apps[apps["NAME_INCOME_TYPE"].notna()]
+    means = own.groupby("NAME_INCOME_TYPE")["AMT_INCOME_TOTAL"].transform("mean")
+    expected = (own["AMT_INCOME_TOTAL"] / means).set_axis(own["SK_ID_CURR"]).dropna().sort_index()
+    name = "NAME_INCOME_TYPE_AMT_INCOME_TOTAL_CORRESPONDIG_AGG"
+    got = pooled.select("SK_ID_CURR", name).toPandas().set_index("SK_ID_CURR")[name].dropna().sort_index()
+    assert len(got) and list(got.index) == list(expected.index)
+    assert np.allclose(got, expected)

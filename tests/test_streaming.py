@@ -1,5 +1,6 @@
 """The streaming blocks: rows appended in two rounds, with a stop and restart, count exactly once."""
 
+import shutil
 import uuid
 
 import pandas as pd
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyframe.streaming.profiles import (
     current_balance_profile, current_installments_block, start_balance_profile, start_installments_block,
 )
+from tallyframe.streaming.upsert import UpsertLog
 
 
 def _append(spark, rows, schema, landing):
@@ -45,9 +47,9 @@ def test_installments_stream_matches_batch_block(spark, tmp_path):
     spine = spark.createDataFrame([(1, "train"), (2, "train"), (3, "test"), (4, "test"), (5, "test")],
                                   "SK_ID_CURR bigint, split string")
     _append(spark, rows[:25], schema, landing)
-    start_installments_block(spark, landing, spine, work).awaitTermination()
+    start_installments_block(spark, landing, work).awaitTermination()
     _append(spark, rows[25:], schema, landing)
-    start_installments_block(spark, landing, spine, work).awaitTermination()
+    start_installments_block(spark, landing, work).awaitTermination()
     got = current_installments_block(spark, work, spine).toPandas().set_index("SK_ID_CURR").sort_index()
 
     batch_rows = lateness(spark.createDataFrame(rows, schema))
@@ -57,3 +59,25 @@ def test_installments_stream_matches_batch_block(spark, tmp_path):
     assert list(got.index) == [1, 2, 3, 4, 5]
     for c in expected.columns:
         pd.testing.assert_series_equal(got[c], expected[c], check_dtype=False, check_names=False, rtol=1e-9)
+
+
+def test_snapshots_replace_older_batches(spark, tmp_path):
+    log = UpsertLog(str(tmp_path / "log"), ["k"], snapshot_every=2)
+    batches = [[(1, 10), (2, 20)], [(1, 11)], [(3, 30)], [(2, 21), (4, None)], [(1, 12)]]
+    for k, rows in enumerate(batches):
+        log.write_batch(spark.createDataFrame(rows, "k bigint, v bigint"), k)
+    # A restart may run the last batches again, with the same rows.
+    for k in (3, 4):
+        log.write_batch(spark.createDataFrame(batches[k], "k bigint, v bigint"), k)
+    # Without the batches that the last snapshot covers, nothing is missing.
+    for k in range(4):
+        shutil.rmtree(tmp_path / "log" / "batches" / f"batch_id={k}")
+    assert {r.k: r.v for r in log.current(spark, ["v"]).collect()} == {1: 12, 2: 21, 3: 30, 4: None}
+
+
+def test_unfinished_snapshot_is_ignored(spark, tmp_path):
+    log = UpsertLog(str(tmp_path / "log"), ["k"], snapshot_every=2)
+    for k in range(4):
+        log.write_batch(spark.createDataFrame([(k % 2, k)], "k bigint, v bigint"), k)
+    (tmp_path / "log" / "snapshots" / "3" / "_SUCCESS").unlink()
+    assert {r.k: r.v for r in log.current(spark, ["v"]).collect()} == {0: 2, 1: 3}
