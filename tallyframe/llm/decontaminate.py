@@ -1,7 +1,8 @@
 """Find benchmark items in training documents, edited copies included.
 
-Rare word runs of the items lead to the places worth a look; local alignment of the words there
-scores how much of an item the document holds.
+A copy that scores high enough keeps a known number of an item's word pairs. So the rarest pairs lead
+to every place worth a look, and places with too few pairs are passed over. Local alignment of the
+words at the others scores how much of an item the document holds.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.seeds import Passages, Seeds, filter_table, matches, passages_of, runs_of, windows, words_of
-from tallyframe.llm.textarrays import chunks
+from tallyframe.llm.seeds import Passages, Seeds, Windows, filter_table, joined, matches, passages_of, runs_of, windows, words_of
+from tallyframe.llm.textarrays import chunks, shingle_hashes
 
 BLOCK_BYTES = 16 << 20
-SEED_STRIDE = 3
+PAIR = 2
+MIN_WORDS = 3
 MIN_SCORE = 0.5
+_PAIRS_AT_ONCE = 1 << 20
 _GAP = 1.0
 _FOUND = "doc_id long, item_id long, score double, first_byte long, end_byte long"
 
@@ -50,31 +53,65 @@ def align(passage: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
     return best
 
 
-def rare_seeds(runs: Seeds, documents: np.ndarray) -> Seeds:
-    """Of every ``SEED_STRIDE`` neighbouring runs of a passage, the one in the fewest documents.
+def least_pairs(sizes: np.ndarray, min_score: float) -> np.ndarray:
+    """How many pairs of neighbouring words of a passage every copy with at least ``min_score`` keeps.
 
-    So each stretch of a passage keeps a seed, however common its words are.
+    The matched words of a copy stand in one group more than it has edits, at most, and each group has
+    a pair less than words. So the pairs are no fewer than matches minus edits, which is the score, less one.
     """
-    order = np.lexsort((runs.places, documents, runs.places // SEED_STRIDE, runs.passages))
-    group = np.stack([runs.passages[order], runs.places[order] // SEED_STRIDE])
-    first = np.ones(len(order), dtype=bool)
-    first[1:] = (np.diff(group) != 0).any(axis=0)
-    kept = np.sort(order[first])
-    return Seeds(*(part[kept] for part in runs))
+    return np.maximum(np.ceil(min_score * sizes).astype(np.int64) - 1, 1)
+
+
+def rare_seeds(pairs: Seeds, documents: np.ndarray, sizes: np.ndarray, least: np.ndarray) -> Seeds:
+    """The pairs of each passage in the fewest documents, as many as no copy can be without.
+
+    Of a passage's pairs a copy lacks all but ``least``, at most; one pair more than that is sure to
+    hit it. Passages of fewer than ``MIN_WORDS`` words have no seeds.
+    """
+    order = np.lexsort((pairs.places, documents, pairs.passages))
+    owner = pairs.passages[order]
+    rank = np.arange(len(order)) - np.searchsorted(owner, owner, side="left")
+    kept = np.sort(order[(rank < (sizes - least)[owner]) & (sizes[owner] >= MIN_WORDS)])
+    return Seeds(*(part[kept] for part in pairs))
+
+
+def with_pairs(found: Windows, places: np.ndarray, span: int, passages: Passages, pairs: np.ndarray, least: np.ndarray) -> Windows:
+    """The windows that hold at least ``least`` of their passage's pairs.
+
+    ``pairs`` numbers the pair that starts at each word of the passages, and ``places`` holds, in
+    ascending order, number times ``span`` plus position of all pairs in the text.
+    """
+    times = np.diff(passages.offsets)[found.passages] - 1
+    stops = np.cumsum(times)
+    enough = np.zeros(len(times), dtype=bool)
+    start = 0
+    while start < len(times):
+        before = stops[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(stops, before + _PAIRS_AT_ONCE, side="right")))
+        own, some = found.passages[start:stop], times[start:stop]
+        window = np.repeat(np.arange(start, stop), some)
+        pair = pairs[np.repeat(passages.offsets[own] - np.cumsum(some) + some, some) + np.arange(len(window))] * span
+        at = np.searchsorted(places, pair + found.firsts[window])
+        inside = np.append(places, np.iinfo(np.int64).max)[at] < pair + found.ends[window] - 1
+        enough[start:stop] = np.bincount(window[inside] - start, minlength=stop - start) >= least[own]
+        start = stop
+    return Windows(*(part[enough] for part in found))
 
 
 def _block(texts: DataFrame, items: list[tuple[int, str]], min_score: float) -> DataFrame:
     spark = texts.sparkSession
     item_ids = np.array([i for i, _ in items], dtype=np.int64)
     passages = passages_of([t for _, t in items])
-    runs = runs_of(passages)
+    sizes = np.diff(passages.offsets)
+    least = least_pairs(sizes, min_score)
+    runs = runs_of(passages, PAIR)
     known = spark.sparkContext.broadcast((filter_table(runs.hashes), np.unique(runs.hashes)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, hashes = known.value
         total = np.zeros(len(hashes), dtype=np.int64)
         for _, text in chunks(batches):
-            words = words_of(text)
+            words = words_of(text, PAIR)
             at = matches(words, table, hashes)
             seen = np.unique(words.rows[at] * len(hashes) + np.searchsorted(hashes, words.runs[at]))
             total += np.bincount(seen % max(1, len(hashes)), minlength=len(hashes))
@@ -84,16 +121,21 @@ def _block(texts: DataFrame, items: list[tuple[int, str]], min_score: float) ->
     counted = texts.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toPandas()
     documents = np.zeros(len(known.value[1]), dtype=np.int64)
     documents[counted["run"].to_numpy(dtype=np.int64)] = counted["n"]
-    seeds = rare_seeds(runs, documents[np.searchsorted(known.value[1], runs.hashes)])
-    shared = spark.sparkContext.broadcast((item_ids, passages, seeds, filter_table(seeds.hashes)))
+    seeds = rare_seeds(runs, documents[np.searchsorted(known.value[1], runs.hashes)], sizes, least)
+    pairs = np.searchsorted(known.value[1], shingle_hashes(passages.words, PAIR))
+    shared = spark.sparkContext.broadcast((item_ids, tuple(passages), tuple(seeds), filter_table(seeds.hashes), pairs))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, known_passages, known_seeds, table = shared.value
+        ids, known_passages, known_seeds, table, numbers = shared.value
+        known_passages, known_seeds = Passages(*known_passages), Seeds(*known_seeds)
         for batch, text in chunks(batches):
-            words = words_of(text)
+            words = words_of(text, PAIR)
             found = []
-            for row, k, first, end in windows(words, matches(words, table, known_seeds.hashes), known_seeds, Passages(*known_passages)):
-                passage = Passages(*known_passages)[k]
+            near = windows(words, matches(words, table, known_seeds.hashes), known_seeds, known_passages, sizes - least)
+            at, span = matches(words, *known.value), len(words.hashes) + 1
+            places = np.sort(np.searchsorted(known.value[1], words.runs[at]) * span + at)
+            for row, k, first, end in joined(with_pairs(near, places, span, known_passages, numbers, least)):
+                passage = known_passages[k]
                 score, begin, stop = align(passage, words.hashes[first:end])
                 if score >= min_score * len(passage):
                     start = text.offsets[row]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.seeds import Passages, filter_table, matches, passages_of, runs_of, windows, words_of
+from tallyframe.llm.seeds import Passages, filter_table, joined, matches, passages_of, runs_of, windows, words_of
 from tallyframe.llm.textarrays import chunks
 
 MIN_COVERAGE = 0.8
@@ -101,7 +101,8 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
         known, seeds, table = Passages(*shared.value[0]), *shared.value[1:]
         for batch, text in chunks(batches):
             words, found = words_of(text), []
-            for row, k, first, end in windows(words, matches(words, table, seeds.hashes), seeds, known):
+            margins = np.diff(known.offsets) // 4 + 1
+            for row, k, first, end in joined(windows(words, matches(words, table, seeds.hashes), seeds, known, margins)):
                 template = known[k].tolist()
                 pairs = patience(template, words.hashes[first:end].tolist())
                 if len(pairs) >= min_coverage * len(template):

@@ -36,29 +36,30 @@ def passages_of(texts: list[str | None]) -> Passages:
     return Passages(words, np.searchsorted(rows, np.arange(len(texts) + 1)))
 
 
-def runs_of(passages: Passages) -> Seeds:
-    """Every run of ``SEED_WORDS`` words inside a passage; a shorter passage has none."""
-    hashes = shingle_hashes(passages.words, SEED_WORDS)
+def runs_of(passages: Passages, size: int = SEED_WORDS) -> Seeds:
+    """Every run of ``size`` words inside a passage; a shorter passage has none."""
+    hashes = shingle_hashes(passages.words, size)
     owner = np.searchsorted(passages.offsets, np.arange(len(hashes)), side="right") - 1
-    whole = np.arange(len(hashes)) + SEED_WORDS <= passages.offsets[owner + 1]
+    whole = np.arange(len(hashes)) + size <= passages.offsets[owner + 1]
     hashes, owner, places = hashes[whole], owner[whole], (np.arange(len(hashes)) - passages.offsets[owner])[whole]
     order = np.argsort(hashes, kind="stable")
     return Seeds(hashes[order], owner[order], places[order])
 
 
 class Words(NamedTuple):
-    """The words of some texts, with the hash of the run that starts at each."""
+    """The words of some texts, with the hash of the run of ``size`` words that starts at each."""
 
     starts: np.ndarray
     ends: np.ndarray
     rows: np.ndarray
     hashes: np.ndarray
     runs: np.ndarray
+    size: int
 
 
-def words_of(text: Text) -> Words:
+def words_of(text: Text, size: int = SEED_WORDS) -> Words:
     starts, ends, rows, hashes = word_hashes(text, punctuation=False)
-    return Words(starts, ends, rows, hashes, shingle_hashes(hashes, SEED_WORDS))
+    return Words(starts, ends, rows, hashes, shingle_hashes(hashes, size), size)
 
 
 def filter_table(hashes: np.ndarray) -> np.ndarray:
@@ -75,30 +76,44 @@ def matches(words: Words, table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     at = np.flatnonzero(table[words.runs & np.uint64((1 << 20) - 1)])
     found = hashes[np.minimum(np.searchsorted(hashes, words.runs[at]), len(hashes) - 1)] == words.runs[at]
     at = at[found]
-    return at[words.rows[at] == words.rows[at + SEED_WORDS - 1]]
+    return at[words.rows[at] == words.rows[at + words.size - 1]]
 
 
-def windows(words: Words, at: np.ndarray, seeds: Seeds, passages: Passages) -> list[tuple[int, int, int, int]]:
-    """(row, passage, first word, end word) of every stretch of text to align with a passage.
+class Windows(NamedTuple):
+    """Stretches of text to align with a passage: text row, passage, first word and end word."""
 
-    A window holds the whole passage as its seed lies in it, and a quarter of its length more on
-    either side. Windows of one passage that overlap are joined.
+    rows: np.ndarray
+    passages: np.ndarray
+    firsts: np.ndarray
+    ends: np.ndarray
+
+
+def windows(words: Words, at: np.ndarray, seeds: Seeds, passages: Passages, margins: np.ndarray) -> Windows:
+    """The different windows around the seeds that start at the words ``at``, in order.
+
+    A window holds the whole passage as its seed lies in it, and the passage's margin in words more
+    on either side.
     """
     low = np.searchsorted(seeds.hashes, words.runs[at], side="left")
     times = np.searchsorted(seeds.hashes, words.runs[at], side="right") - low
     at = np.repeat(at, times)
     seed = np.repeat(low - np.cumsum(times) + times, times) + np.arange(len(at))
-    passage, rows = seeds.passages[seed], words.rows[at]
-    length = passages.offsets[passage + 1] - passages.offsets[passage]
-    first = at - seeds.places[seed] - length // 4 - 1
-    end = first + length + 2 * (length // 4 + 1)
-    first = np.maximum(first, np.searchsorted(words.rows, rows, side="left"))
-    end = np.minimum(end, np.searchsorted(words.rows, rows, side="right"))
-    found: list[tuple[int, int, int, int]] = []
-    for k in np.lexsort((first, passage, rows)):
-        now = int(rows[k]), int(passage[k]), int(first[k]), int(end[k])
-        if found and found[-1][:2] == now[:2] and now[2] <= found[-1][3]:
-            found[-1] = (*found[-1][:3], max(found[-1][3], now[3]))
+    passage, begin = seeds.passages[seed], at - seeds.places[seed]
+    order = np.lexsort((begin, passage, words.rows[at]))
+    rows, passage, begin = words.rows[at][order], passage[order], begin[order]
+    new = (np.diff(rows, prepend=-1) != 0) | (np.diff(passage, prepend=-1) != 0) | (np.diff(begin, prepend=0) != 0)
+    rows, passage, begin = rows[new], passage[new], begin[new]
+    first = np.maximum(begin - margins[passage], np.searchsorted(words.rows, rows, side="left"))
+    end = begin + np.diff(passages.offsets)[passage] + margins[passage]
+    return Windows(rows, passage, first, np.minimum(end, np.searchsorted(words.rows, rows, side="right")))
+
+
+def joined(found: Windows) -> list[tuple[int, int, int, int]]:
+    """(row, passage, first word, end word) of the windows, those of one passage that overlap as one."""
+    parts: list[tuple[int, int, int, int]] = []
+    for now in zip(*(part.tolist() for part in found), strict=True):
+        if parts and parts[-1][:2] == now[:2] and now[2] <= parts[-1][3]:
+            parts[-1] = (*parts[-1][:3], max(parts[-1][3], now[3]))
         else:
-            found.append(now)
-    return found
+            parts.append(now)
+    return parts

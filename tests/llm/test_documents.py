@@ -105,6 +105,21 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontaminate.find_leaks(_docs(spark, rows), items.limit(0)).count() == 0
 
 
+def test_copies_are_found_wherever_their_edits_fall(spark):
+    # Made-up items of different words, and copies with words replaced or added.
+    def item(name, size):
+        return [f"{name}{k}" for k in range(size)]
+
+    fifth = [w if k % 5 != 2 else "new" for k, w in enumerate(item("a", 20))]
+    pairs = [w if k % 3 != 2 else "new" for k, w in enumerate(item("b", 8))]
+    added = [x for k, w in enumerate(item("c", 20)) for x in ([w, "new"] if k % 2 and k < 19 else [w])]
+    rows = [(k, " ".join(["before", *words, "after"]), None, None) for k, words in enumerate([fifth, pairs, added])]
+    items = [(k, " ".join(item(*of))) for k, of in enumerate([("a", 20), ("b", 8), ("c", 20)])]
+    items = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in decontaminate.find_leaks(_docs(spark, rows), items).collect()}
+    assert got == {(0, 0): 0.6, (1, 1): 0.5, (2, 2): 0.55}
+
+
 def test_alignment_bounds():
     import numpy as np
 
