@@ -85,6 +85,19 @@ def patience(template: list[int], text: list[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def without_overlaps(found: list[tuple]) -> list[tuple]:
+    """The matches, each beginning with row, first and end word, that share no word with an earlier one."""
+    taken: list[tuple[int, int, int]] = []
+    best = []
+    for match in found:
+        row, first, end = match[:3]
+        k = bisect_left(taken, (row, end))
+        if not k or taken[k - 1][0] != row or taken[k - 1][2] <= first:
+            taken.insert(k, (row, first, end))
+            best.append(match)
+    return best
+
+
 def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Licenses that documents name or quote, one row for each document and license.
 
@@ -100,18 +113,15 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, seeds, table = Passages(*shared.value[0]), *shared.value[1:]
         for batch, text in chunks(batches):
-            words, found = words_of(text), []
-            margins = np.diff(known.offsets) // 4 + 1
-            for row, k, first, end in joined(windows(words, matches(words, table, seeds.hashes), seeds, known, margins)):
+            words, found = words_of(text), set()
+            near = windows(words, matches(words, table, seeds.hashes), seeds, known, np.diff(known.offsets) // 4 + 1)
+            # A joined window holds copies with much text in between; in a single one, a repeated notice has words of its own.
+            for row, k, first, end in {*joined(near), *zip(*(part.tolist() for part in near), strict=True)}:
                 template = known[k].tolist()
                 pairs = patience(template, words.hashes[first:end].tolist())
                 if len(pairs) >= min_coverage * len(template):
-                    places = [first + y for _, y in pairs]
-                    found.append((row, min(places), max(places) + 1, len(pairs), k, len(pairs) / len(template)))
-            best: list[tuple] = []
-            for match in sorted(found, key=lambda m: (m[0], -m[3], -m[5], m[1])):
-                if not any(b[0] == match[0] and b[1] < match[2] and match[1] < b[2] for b in best):
-                    best.append(match)
+                    found.add((row, first + pairs[0][1], first + pairs[-1][1] + 1, len(pairs), k, len(pairs) / len(template)))
+            best = without_overlaps(sorted(found, key=lambda m: (-m[3], -m[5], m[1], m[4])))
             rows = [(batch.column("doc_id")[r].as_py(), names[k], coverage, int(words.starts[a] - text.offsets[r]),
                      int(words.ends[b - 1] - text.offsets[r])) for r, a, b, _, k, coverage in best]
             kinds = (pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64())

@@ -136,3 +136,13 @@ def test_licenses_named_or_quoted(spark):
     assert {k: r.license for k, r in got.items()} == {1: "MIT", 2: "MIT"}
     assert (got[1].coverage, got[1].first_byte) == (1, 7) and 0.9 < got[2].coverage < 1
     assert licenses.patience([1, 2, 3, 4, 5], [9, 1, 2, 7, 4, 5]) == [(0, 1), (1, 2), (3, 4), (4, 5)]
+
+
+def test_repeated_notices_are_found(spark):
+    mit, short = licenses.TEMPLATES[3][1], "Released under the MIT License."
+    between = " ".join(f"name{k}" for k in range(20))
+    rows = [(1, f"Some words.\n{short}\n{short}\nMore words.", None, None), (2, f"First part. {mit}\n{between}\n{mit} Last part.", None, None),
+            (3, "Some words. " + f"{short}\n" * 5000 + "More words.", None, None)]
+    got = {r.doc_id: r for r in licenses.find_licenses(_docs(spark, rows)).collect()}
+    assert {k: (r.license, r.coverage, r.first_byte) for k, r in got.items()} == {1: ("MIT", 1, 12), 2: ("MIT", 1, 12), 3: ("MIT", 1, 12)}
+    assert got[1].end_byte == 12 + len(short) - 1
