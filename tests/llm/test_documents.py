@@ -146,3 +146,32 @@ def test_repeated_notices_are_found(spark):
     got = {r.doc_id: r for r in licenses.find_licenses(_docs(spark, rows)).collect()}
     assert {k: (r.license, r.coverage, r.first_byte) for k, r in got.items()} == {1: ("MIT", 1, 12), 2: ("MIT", 1, 12), 3: ("MIT", 1, 12)}
     assert got[1].end_byte == 12 + len(short) - 1
+
+
+def test_like_licenses_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+           "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = {t[0]: t[1] for t in licenses.TEMPLATES if t[0].startswith("BSD") and len(t[1]) > 100}
+    expected = {
+        gnu.format("General Public License", "2"): "GPL-2.0-or-later",
+        gnu.format("General Public License", "3"): "GPL-3.0-or-later",
+        gnu.format("Lesser General Public License", "2.1"): "LGPL-2.1-or-later",
+        gnu.format("Affero General Public License", "3"): "AGPL-3.0-or-later",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Licensed under CC BY-NC-SA 3.0.": "CC-BY-NC-SA-3.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+        "Released under the ISC License.": "ISC",
+        "Released under the Example License.": None,
+        **{text: name for name, text in bsd.items()},
+    }
+    rows = [(k, f"Some words. {text} More words.", None, None) for k, text in enumerate(expected)]
+    got = {k: None for k in range(len(rows))} | {r.doc_id: r.license for r in licenses.find_licenses(_docs(spark, rows)).collect()}
+    assert dict(zip(expected, got.values())) == expected
+    every = [(k, f"Some words. {t[1]} More words.", None, None) for k, t in enumerate(licenses.TEMPLATES)]
+    assert sorted((r.doc_id, r.license) for r in licenses.find_licenses(_docs(spark, every)).collect()) == [
+        (k, t[0]) for k, t in enumerate(licenses.TEMPLATES)]
