@@ -175,8 +175,9 @@ def identify(docs: DataFrame, model: Model, penalty: float = 12.0) -> DataFrame:
     Neighbouring words with the same best language form a unit, and the best path through the units
     gives the spans, as character positions. ``lang_pred`` is the language with the most letters and
     ``score`` its share of all letters. A text that is null or has no letters gets ``und``, score 0
-    and no spans. A word in a script that no learned language uses counts for none of them. All
-    columns and rows of ``docs`` stay; a column with one of the three names is replaced.
+    and no spans. A word in a script that no learned language uses counts for none of them, so a text
+    of such words gets ``und`` and score 0 too; long stretches of them form ``und`` spans. All columns
+    and rows of ``docs`` stay; a column with one of the three names is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     added = "lang_pred string, score double, lang_spans array<struct<lang: string, first: int, end: int>>"
@@ -192,14 +193,16 @@ def identify(docs: DataFrame, model: Model, penalty: float = 12.0) -> DataFrame:
             if len(words.firsts):
                 scores = word_scores(words, table)
                 fits = uses[words.scripts]
-                fits |= ~fits.any(axis=1, keepdims=True)
+                foreign = ~fits.any(axis=1)
                 lowest = scores.min(axis=1, keepdims=True) - penalty
-                scores = np.where(fits, scores, lowest)
-                scores[~uses[words.scripts].any(axis=1)] = 0
+                # The last column stands for no learned language; each foreign letter costs the others 1.
+                scores = np.concatenate([np.where(fits, scores, lowest), lowest], axis=1)
+                scores[foreign, :-1] = -letters[foreign, None]
+                scores[foreign, -1] = 0
                 best = scores.argmax(axis=1)
                 units = np.flatnonzero((np.diff(best, prepend=-1) != 0) | (np.diff(words.rows, prepend=-1) != 0))
                 path = best_path(np.add.reduceat(scores, units, axis=0), words.rows[units], penalty)
-                sizes, rows = np.add.reduceat(letters, units), words.rows[units]
+                sizes, rows = np.add.reduceat(np.where(foreign, 0, letters), units), words.rows[units]
                 new = np.flatnonzero((np.diff(path, prepend=-1) != 0) | (np.diff(rows, prepend=-1) != 0))
                 ends = words.ends[np.append(units[new[1:]], len(words.rows)) - 1]
                 spans = pa.StructArray.from_arrays(
@@ -209,10 +212,10 @@ def identify(docs: DataFrame, model: Model, penalty: float = 12.0) -> DataFrame:
             else:
                 path = sizes = rows = span_rows = np.empty(0, dtype=np.int64)
                 spans = pa.array([], type=span)
-            by_language = np.bincount(rows * len(languages) + path, weights=sizes, minlength=n * len(languages))
-            by_language = by_language.reshape(n, len(languages))
-            total = by_language.sum(axis=1)
-            won = np.where(total > 0, by_language.argmax(axis=1), len(languages))
+            by_language = np.bincount(rows * len(names) + path, weights=sizes, minlength=n * len(names))
+            by_language = by_language.reshape(n, len(names))[:, :-1]
+            total = np.bincount(words.rows, weights=letters, minlength=n)
+            won = np.where(by_language.any(axis=1), by_language.argmax(axis=1), len(languages))
             score = by_language.max(axis=1) / np.maximum(total, 1)
             offsets = np.searchsorted(span_rows, np.arange(n + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(

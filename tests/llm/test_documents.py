@@ -40,6 +40,17 @@ def test_language_spans_and_odd_texts(spark):
     assert langid.identify(_docs(spark, []), model).count() == 0
 
 
+def test_letters_of_an_unknown_script_count_for_no_language(spark):
+    english, chinese = "the cat and the dog sat on the mat ", "猫和狗坐在垫子上，" * 9
+    model = langid.fit(_docs(spark, [(1, english * 9, "en", None), (2, "die Katze und der Hund sitzen " * 9, "de", None)]))
+    rows = [(1, chinese, None, None), (2, english + chinese, None, None), (3, english + "猫 " + english, None, None)]
+    got = {r.doc_id: r for r in langid.identify(_docs(spark, rows), model).collect()}
+    assert (got[1].lang_pred, got[1].score) == ("und", 0)
+    assert got[2].lang_pred == "en" and got[2].score == pytest.approx(26 / (26 + 72))
+    assert [(s.lang, s.first) for s in got[2].lang_spans] == [("en", 0), ("und", len(english))]
+    assert [s.lang for s in got[3].lang_spans] == ["en"] and got[3].score == pytest.approx(52 / 53)
+
+
 def _measures(text):
     words, lines = WORD.findall(text or ""), [x for x in (text or "").split("\n") if WORD.search(x)]
     runs = [tuple(words[k:k + 3]) for k in range(len(words) - 2)]
