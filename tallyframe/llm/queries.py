@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import decontaminate, langid, licenses, mixing, neardup, passages, quality, tokenfile, tokens
+from tallyframe.llm import decontaminate, infill, langid, licenses, mixing, neardup, passages, quality, tokenfile, tokens
 from tallyframe.sources import fs
 
 
@@ -76,3 +76,10 @@ def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     cleaned = passages.remove_repeats(_table(spark, root, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
                           F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_infill(spark: SparkSession, root: str) -> DataFrame:
+    """Infilling form, part lengths and digests of every document, with the text read back from its output."""
+    turned = infill.fill_in_middle(_table(spark, root, "documents").select("doc_id", "text"))
+    return turned.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                         F.sha2(infill.restored(), 256).alias("restored_sha256"))
