@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import decontaminate, infill, langid, licenses, mixing, neardup, passages, quality, tokenfile, tokens
+from tallyframe.llm import decontaminate, infill, langid, licenses, mixing, nearest, neardup, passages, quality, tokenfile, tokens
 from tallyframe.sources import fs
 
 
@@ -83,3 +83,10 @@ def document_infill(spark: SparkSession, root: str) -> DataFrame:
     turned = infill.fill_in_middle(_table(spark, root, "documents").select("doc_id", "text"))
     return turned.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                          F.sha2(infill.restored(), 256).alias("restored_sha256"))
+
+
+def embedding_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 embeddings with the highest inner product for every twentieth one, in steps of 1/64."""
+    vectors = _table(spark, root, "embeddings").select(
+        "vec_id", nearest.whole_components("embedding", 64).alias("vec"), (F.col("vec_id") % 20 == 0).alias("is_query"))
+    return nearest.nearest(vectors, 20)
