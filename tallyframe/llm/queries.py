@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import decontaminate, infill, langid, licenses, mixing, nearest, neardup, passages, quality, tokenfile, tokens
+from tallyframe.llm import collocations, decontaminate, infill, langid, licenses, mixing, nearest, neardup, passages, quality, tokenfile, tokens
 from tallyframe.sources import fs
 
 
@@ -90,3 +90,8 @@ def embedding_matches(spark: SparkSession, root: str) -> DataFrame:
     vectors = _table(spark, root, "embeddings").select(
         "vec_id", nearest.whole_components("embedding", 64).alias("vec"), (F.col("vec_id") % 20 == 0).alias("is_query"))
     return nearest.nearest(vectors, 20)
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 firmest phrases of two and three words in each language of the documents."""
+    return collocations.collocations(_table(spark, root, "documents"))

@@ -7,6 +7,7 @@ characters 9 to 13, which never occur inside a longer UTF-8 sequence.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 from functools import cache
 
 import numpy as np
@@ -86,12 +87,13 @@ class Text:
         np.cumsum(_BYTE_VALUE[data] * powers(len(data))[0][:len(data)], out=sums[1:])
         return sums
 
-    def words(self, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    def words(self, punctuation: bool = True, between: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """First byte and end of every word; no word crosses rows.
 
-        Without ``punctuation``, ASCII marks separate words just as blanks do.
+        Without ``punctuation``, ASCII marks separate words just as blanks do. ``between`` says of each
+        byte value whether it separates words instead.
         """
-        solid = ~(_BLANK if punctuation else _UNSPOKEN)[self.data]
+        solid = ~((_BLANK if punctuation else _UNSPOKEN) if between is None else between)[self.data]
         first, last = solid.copy(), solid.copy()
         first[1:] &= ~solid[:-1]
         last[:-1] &= ~solid[1:]
@@ -147,6 +149,35 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
     pa.default_memory_pool().release_unused()
 
 
+def stretches(text: Text, limit: int, between: np.ndarray, ahead: int) -> Iterator[tuple[Text, int]]:
+    """Cut the text of a single long row into parts of about ``limit`` bytes, so that each needs little memory.
+
+    A cut falls on a byte that separates words (``between``). Each part goes on for ``ahead`` more words, and
+    comes with the position up to which its words are its own. Texts of several rows stay as they are.
+    """
+    size = len(text.data)
+    if len(text) != 1 or size <= 2 * limit:
+        yield text, size
+        return
+
+    def next_place(start: int, separator: bool) -> int:
+        for at in range(start, size, 4096):
+            found = np.flatnonzero(between[text.data[at:at + 4096]] == separator)
+            if len(found):
+                return at + int(found[0])
+        return size
+
+    start = 0
+    while start < size:
+        stop = end = next_place(min(start + limit, size), True)
+        for _ in range(ahead):
+            end = next_place(next_place(end, False), True)
+        part = copy(text)
+        part.data, part.offsets = text.data[start:end], np.array([0, end - start])
+        yield part, stop - start
+        start = stop
+
+
 def per_row(rows: np.ndarray, n: int, weights: np.ndarray | None = None) -> np.ndarray:
     """Sum of weights (or number of entries) by row, zero for rows without any."""
     return np.bincount(rows, weights=weights, minlength=n).astype(np.int64)
