@@ -32,6 +32,7 @@ CHUNK_BYTES = 4 << 20
 # Size of the table that says which words and pairs are frequent. It doesn't grow with the corpus; when it
 # fills up, more edges are counted than are needed, with the same result.
 TABLE_BITS = 27
+_PART_SLOTS = 1 << 13
 
 _SEPARATORS = np.zeros(256, dtype=bool)
 _SEPARATORS[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -80,10 +81,18 @@ def _batch(**columns: np.ndarray) -> pa.RecordBatch:
 def _bit_table(keys: DataFrame) -> np.ndarray:
     """A table of bits in which the place of every ``key`` is set, put together on the executors."""
     place = keys.select(F.shiftrightunsigned("key", 64 - TABLE_BITS).alias("place"))
-    slots = place.groupBy(F.shiftright("place", 6).alias("slot")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toPandas()
-    table = np.zeros(1 << (TABLE_BITS - 6), dtype=np.int64)
-    table[slots["slot"].to_numpy(dtype=np.int64)] = slots["bits"]
-    return table.view(np.uint64)
+    slots = place.groupBy(F.shiftright("place", 6).alias("slot")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits"))
+    size = min(_PART_SLOTS, 1 << (TABLE_BITS - 6))
+
+    def join(group: pa.Table) -> pa.Table:
+        bits, slot = np.zeros(size, dtype=np.int64), group["slot"].to_numpy()
+        bits[slot % size] = group["bits"]
+        return pa.table({"part": [int(slot[0]) // size], "bits": [bits.tobytes()]})
+
+    table = np.zeros((1 << (TABLE_BITS - 6)) // size * size, dtype=np.uint64)
+    for row in slots.groupBy(F.floor(F.col("slot") / size)).applyInArrow(join, "part long, bits binary").toLocalIterator():
+        table[row.part * size:(row.part + 1) * size] = np.frombuffer(row.bits, dtype=np.uint64)
+    return table
 
 
 def _known(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
