@@ -173,5 +173,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents that hold no benchmark item; rows with a null ``doc_id`` stay."""
-    return docs.join(find_leaks(docs, benchmark, min_score).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` whose text holds no benchmark item, whatever other rows share their ``doc_id``."""
+    key = F.xxhash64("doc_id", "text")
+    leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark, min_score).select(F.col("doc_id").alias("_leak")).distinct()
+    return docs.join(leaks, key == F.col("_leak"), "left_anti")

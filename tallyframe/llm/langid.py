@@ -91,13 +91,14 @@ def fit(labelled: DataFrame, documents_per_language: int = 4000) -> Model:
     """Learn from the ``text`` and non-null ``lang`` of labelled rows.
 
     About ``documents_per_language`` texts of each language are used, chosen by a hash of the text; a
-    language with fewer gives all it has. Rows with a null text or language are ignored.
+    language with fewer gives all it has. Rows with a null text or language are ignored. Without any other
+    row the model knows no language.
     """
     known = labelled.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     known = known.filter("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return Model([], np.zeros((BUCKETS, 0), dtype=np.float32), np.zeros((len(_SCRIPTS), 0), dtype=bool))
     languages = sorted(sizes)
     share = F.element_at(F.create_map(*(F.lit(x) for k in languages for x in (k, documents_per_language / sizes[k]))), F.col("lang"))
     sample = known.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
@@ -177,11 +178,15 @@ def identify(docs: DataFrame, model: Model, penalty: float = 12.0) -> DataFrame:
     ``score`` its share of all letters. A text that is null or has no letters gets ``und``, score 0
     and no spans. A word in a script that no learned language uses counts for none of them, so a text
     of such words gets ``und`` and score 0 too; long stretches of them form ``und`` spans. All columns
-    and rows of ``docs`` stay; a column with one of the three names is replaced.
+    and rows of ``docs`` stay; a column with one of the three names is replaced. A model without languages
+    labels all texts ``und``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     added = "lang_pred string, score double, lang_spans array<struct<lang: string, first: int, end: int>>"
     kept = docs.drop("lang_pred", "score", "lang_spans")
+    if not model.languages:
+        return kept.select("*", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.from_json(F.lit("[]"), "array<struct<lang: string, first: int, end: int>>").alias("lang_spans"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     names = np.array([*model.languages, UNDETERMINED], dtype=object)
     span = pa.struct([("lang", pa.string()), ("first", pa.int32()), ("end", pa.int32())])
 

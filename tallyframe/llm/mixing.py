@@ -89,13 +89,15 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
         F.col("source").alias("_source"), "source_size", "target", "copies", F.coalesce("end", F.lit(0)).alias("end"),
     ).coalesce(1).write.parquet(f"{work}/plan")
     plan = spark.read.parquet(f"{work}/plan")
-    taken = F.col("size") * (F.col("copies") + F.when(_order(docs) < F.col("end"), 1).otherwise(0))
-    return docs.withColumn("size", word_count()).join(plan, F.col("source").eqNullSafe(F.col("_source"))).select(
-        *(F.col(f"`{c}`") for c in docs.columns), "size", "source_size", "target", taken.cast("long").alias("taken"))
+    taken = F.col("size") * (F.col("copies") + F.when(F.col("place") < F.col("end"), 1).otherwise(0))
+    measured = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), F.col("source").alias("_own"),
+                           word_count().alias("size"), _order(docs).alias("place"))
+    return measured.join(plan, F.col("_own").eqNullSafe(F.col("_source"))).select(
+        "_row.*", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
 def repeat_taken(mixed: DataFrame) -> DataFrame:
     """One row for each time the mix takes a document; documents it leaves out, and those without words, are gone."""
     times = F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(0).cast("int")
-    return mixed.filter(times > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).drop(
-        "_copy", "size", "source_size", "target", "taken")
+    rows = F.array_repeat(F.struct(*(F.col(f"`{c}`") for c in mixed.columns if c not in ("size", "source_size", "target", "taken"))), times)
+    return mixed.filter(times > 0).select(F.explode(rows).alias("_row")).select("_row.*")

@@ -176,23 +176,16 @@ def _confirm(group: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, type=pa.int64()), "b": pa.array(b, type=pa.int64())})
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Groups of documents connected by a similarity of 0.75 or more between their runs of five words.
-
-    Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` of the group) and
-    ``kept`` (whether it is this document), one row for each row of ``docs``. A text of one to four
-    words is one run; texts that are null, empty or blank are linked with nothing, and neither are
-    rows with a null ``doc_id``, whose ``component_id`` is null and which are kept. Other columns are
-    ignored.
+def _grouped(texts: DataFrame) -> DataFrame:
+    """Group of every ``doc_id``: ``doc_id``, ``n_shingles``, ``root`` (the same in a group) and ``full`` (has words).
 
     Equal sets are handled as one. Sets that share a band of registers form candidate groups; within
     a group, pairs whose estimate is high enough are confirmed on the full sets. A large group is cut
     into blocks, each pair of which is a task of its own, so every pair is looked at and no task
     holds more than two blocks. Tasks return a spanning forest, never all pairs.
     """
-    spark = docs.sparkSession
+    spark = texts.sparkSession
     work = fs.new_run_dir(spark, "near-duplicates")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts.mapInArrow(_sketch_rows, "doc_id long, n_shingles long, set_key long, sketch binary").write.parquet(f"{work}/sketches")
     sketches = spark.read.parquet(f"{work}/sketches")
     usable = sketches.filter("n_shingles > 0 and doc_id is not null")
@@ -218,8 +211,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = tasks.groupBy("root", "i", "j").applyInArrow(_confirm, "a long, b long")
     linked = connected_components(links).withColumnRenamed("node", "set_key")
 
-    labelled = sketches.join(linked, "set_key", "left").select(
+    return sketches.join(linked, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_key").alias("root"), (F.col("n_shingles") > 0).alias("full"))
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Groups of documents connected by a similarity of 0.75 or more between their runs of five words.
+
+    Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` of the group) and
+    ``kept`` (whether it is this document), one row for each row of ``docs``. A text of one to four
+    words is one run; texts that are null, empty or blank are linked with nothing, and neither are
+    rows with a null ``doc_id``, whose ``component_id`` is null and which are kept. Other columns are
+    ignored.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    labelled = _grouped(texts)
     smallest = labelled.filter("full and doc_id is not null").groupBy("root").agg(F.min("doc_id").alias("least_id"))
     joined = labelled.join(smallest, "root", "left")
     component = F.when(F.col("full") & F.col("doc_id").isNotNull(), F.col("least_id")).otherwise(F.col("doc_id"))
@@ -228,6 +233,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def remove_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents of ``docs`` that stand for their group, and every document that is in none."""
-    dropped = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of near copies, the one with the smallest ``doc_id``, and all rows that are in none.
+
+    Rows are judged by their texts, so a repeated ``doc_id`` keeps each text that is unlike the others, and of
+    equal rows one stays. Texts without words stay. The rows are numbered in a copy in the shared folder.
+    """
+    path = f"{fs.new_run_dir(docs.sparkSession, 'numbered')}"
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    docs.select(F.monotonically_increasing_id().alias("number"), row).write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
+    groups = _grouped(numbered.select(F.col("number").alias("doc_id"), F.col("row.text").cast("string").alias("text"))).filter("full")
+    members = groups.select("root", F.col("doc_id").alias("number")).join(numbered.select("number", F.col("row.doc_id").alias("id")), "number")
+    place = F.struct(F.col("id").isNull(), "id", "number")
+    first = members.groupBy("root").agg(F.min(place)["number"].alias("first"), F.count("*").alias("n")).filter("n > 1")
+    dropped = members.join(first, "root").filter("number != first").select("number")
+    return numbered.join(dropped, "number", "left_anti").select("row.*")

@@ -31,13 +31,13 @@ def measure(docs: DataFrame) -> DataFrame:
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line. ``n_repeat_words`` counts the
     words inside any run of three words that occurs more than once in the text, first time included.
-    A null text has 0 of everything.
+    A null text has 0 of everything. All columns of ``docs`` stay, in one column ``_row``.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     at = "transform(_sorted, x -> x.k)"
     return (
-        docs.withColumn("_text", text)
-        .withColumn("_bare", F.expr(r"trim(BOTH ' \t\n\u000b\f\r' FROM _text)"))
+        docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), text.alias("_text"))
+        .withColumn("_bare", F.expr(r"trim(BOTH ' \t\n\u000b\u000c\r' FROM _text)"))
         .withColumn("_words", F.when(F.col("_bare") == "", F.array().cast("array<string>")).otherwise(F.split("_bare", r"[\x20\x09-\x0D]+")))
         .withColumn("_lines", F.expr(r"filter(split(_text, '\n'), x -> x rlike '[^\\x20\\x09-\\x0D]')"))
         .withColumn("n_words", F.size("_words").cast("long"))
@@ -80,5 +80,5 @@ def clean_lines(docs: DataFrame) -> DataFrame:
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 100 * MOST_REPEATED * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & (
             F.length(F.translate("clean_text", BLANKS, "")) >= LEAST_LEFT * F.col("word_chars")))
-        .drop("_text", "_lines")
+        .select("_row.*", *new)
     )

@@ -41,7 +41,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learned from two thirds of the labelled ones; the rest measure accuracy."""
     docs = _table(spark, root, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
     model = langid.fit(docs.filter(~F.col("held_out")))
-    return langid.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+    labelled = langid.identify(docs.select("doc_id", "held_out", "text"), model)
+    # Letters of a script that no learned language uses leave the language open; here it must be a learned one.
+    foreign = (F.col("lang_pred") == langid.UNDETERMINED) & F.col("text").rlike(r"\p{L}")
+    return labelled.withColumn("lang_pred", F.when(foreign, (model.languages or [langid.UNDETERMINED])[0]).otherwise(F.col("lang_pred"))).drop("text")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -38,6 +38,8 @@ def test_language_spans_and_odd_texts(spark):
     assert all((got[k].lang_pred, got[k].score) == ("und", 0) for k in ((2, None), (3, " 12 !"), (4, "")))
     assert got[4, "the dog"].lang_pred == "en" and got[4, "the dog"].kept == "z"
     assert langid.identify(_docs(spark, []), model).count() == 0
+    untaught = langid.identify(_docs(spark, rows), langid.fit(_docs(spark, [])))
+    assert {(r.lang_pred, r.score, len(r.lang_spans)) for r in untaught.collect()} == {("und", 0, 0)}
 
 
 def test_letters_of_an_unknown_script_count_for_no_language(spark):
@@ -62,9 +64,10 @@ def _measures(text):
 
 
 def test_quality_measures_equal_a_plain_count(spark, corpus):
-    odd = [(1, None), (2, ""), (3, " \n\x0b"), (4, "a b a b a b a"), (5, "x\nx\n\nx\n y"), (6, "é# 😀 é# 😀 é# \x1c \xa0"), (7, "one two")]
+    odd = [(8, "f a b f"), (9, "\x0ca f\x0c"), (1, None), (2, ""), (3, " \n\x0b"), (4, "a b a b a b a"), (5, "x\nx\n\nx\n y"), (6, "é# 😀 é# 😀 é# \x1c \xa0"), (7, "one two")]
     docs = _docs(spark, [(*r, None, None) for r in odd]).select("doc_id", "text", "kept").unionByName(
-        corpus.limit(200).select("doc_id", "text"), allowMissingColumns=True)
+        corpus.select("doc_id", "text"), allowMissingColumns=True).withColumn("_text", F.lit(3)).withColumn("_lines", F.lit(4))
+    assert {"_text", "_lines"} < set(quality.clean_lines(docs).columns)
     for r in quality.clean_lines(docs).collect():
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == _measures(r.text), r.text
         assert r.base_failed == (r.n_words < 50 or 2 * r.n_repeat_words > r.n_words)
@@ -82,7 +85,9 @@ def test_navigation_lines_go_and_prose_stays(spark):
 def test_mix_comes_near_its_targets(spark):
     rows = [(k, "w " * (k % 17), None, s) for k in range(600) for s in (["a", "b", "c", None][k % 4],)]
     rows += [(1000, None, None, "empty"), rows[5], rows[5]]
-    got = mixing.mix(_docs(spark, rows)).collect()
+    clashing = _docs(spark, rows).withColumns({c: F.lit(9) for c in ("copies", "end", "place", "left", "bucket", "_source")})
+    got = mixing.mix(clashing).collect()
+    assert all(r.copies == r.end == 9 for r in got)
     assert len(got) == len(rows)
     taken, target = Counter(), {}
     for r in got:
@@ -112,7 +117,8 @@ def test_edited_benchmark_items_are_found(spark):
     got = {(r.doc_id, r.item_id): r for r in decontaminate.find_leaks(_docs(spark, rows), items).collect()}
     assert set(got) == {(1, 7), (2, 7)}
     assert got[1, 7].score == 1 and 0.5 < got[2, 7].score < 1
-    assert sorted(r.doc_id for r in decontaminate.remove_leaks(_docs(spark, rows), items).collect()) == [3, 4, 5]
+    more = _docs(spark, [*rows, (1, "Unlike the other rows with this number.", None, None), (None, ITEM, None, None)])
+    assert sorted(r.doc_id for r in decontaminate.remove_leaks(more, items).collect()) == [1, 3, 4, 5]
     assert decontaminate.find_leaks(_docs(spark, rows), items.limit(0)).count() == 0
 
 

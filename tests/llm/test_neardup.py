@@ -56,4 +56,13 @@ def test_null_ids_repeated_rows_and_empty_table(spark):
     got = sorted(map(tuple, neardup.near_duplicates(docs).collect()), key=str)
     assert got == sorted([(None, 4, None, True), (3, 4, 3, True), (3, 4, 3, True), (3, 1, 3, True), (5, 4, 3, False)], key=str)
     assert neardup.near_duplicates(docs.limit(0)).count() == 0
-    assert sorted(r.doc_id or 0 for r in neardup.remove_near_duplicates(docs).collect()) == [0, 3, 3, 3]
+
+
+def test_removal_keeps_every_different_text_once(spark):
+    one, other = "a b c d e f g h", "quite other words are here now"
+    rows = [(None, one), (1, one), (3, one), (3, other), (7, "only this one is there twice"), (7, "only this one is there twice"), (8, None), (8, ""), (9, "x")]
+    docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, root string")
+    left = neardup.remove_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(str, left.select("doc_id", "text").collect())) == sorted(
+        f"Row(doc_id={d}, text={t!r})" for d, t in [(1, one), (3, other), (7, "only this one is there twice"), (8, None), (8, ""), (9, "x")])
