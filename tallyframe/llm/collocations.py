@@ -29,7 +29,7 @@ MIN_COUNT = 10
 TOP = 2000
 NO_LANGUAGE = "und"
 CHUNK_BYTES = 1 << 20
-# Size of the table that says which words and pairs are frequent. It doesn't grow with the corpus; when it
+# Size of the table that says which phrases are frequent. It doesn't grow with the corpus; when it
 # fills up, more edges are counted than are needed, with the same result.
 TABLE_BITS = 27
 _PART_SLOTS = 1 << 13
@@ -64,8 +64,9 @@ class Words:
         return out
 
 
-def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(first * _ODD + second)
+def _longer(keys: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Keys of phrases with one more word."""
+    return mix(keys * _ODD + following)
 
 
 def _words(batches: Iterator[pa.RecordBatch], ahead: int) -> Iterator[tuple[pa.RecordBatch, Text, Words]]:
@@ -103,16 +104,21 @@ def _known(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def word_graph(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
     """Edges of the graph: ``w0`` to ``w{max_words - 1}`` and how often they stand together, ``n``.
 
-    A 0 stands for the end of a piece. It also stands for the rest of an edge from the first pair of words
-    that occurs fewer than ``min_count`` times, so that the many rare edges add up to a few, and edges that
-    begin with a rare word are left out. No count of a phrase that occurs ``min_count`` times changes.
+    A 0 stands for the end of a piece. It also stands for the rest of an edge from the word on with which its
+    beginning occurs fewer than ``min_count`` times, so that the many rare edges add up to a few, and edges
+    that begin with a rare word are left out. No count of a phrase that occurs ``min_count`` times changes.
     """
 
     def count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, words in _words(batches, 1):
-            first, second = words.keys[:words.own], words.after(1)[:words.own]
-            keys, times = np.unique(np.concatenate([first, _pairs(first, second)[second != 0]]), return_counts=True)
-            yield _batch(key=keys, n=times)
+        for _, _, words in _words(batches, max_words - 1):
+            keys = [words.keys[:words.own]]
+            whole = np.ones(words.own, dtype=bool)
+            for k in range(1, max_words):
+                following = words.after(k)[:words.own][whole]
+                keys.append(_longer(keys[-1], following)[following != 0])
+                whole[whole] = following != 0
+            found, times = np.unique(np.concatenate(keys), return_counts=True)
+            yield _batch(key=found, n=times)
 
     parts = docs.mapInArrow(count_parts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     frequent = docs.sparkSession.sparkContext.broadcast(_bit_table(parts.filter(F.col("n") >= min_count)))
@@ -126,9 +132,10 @@ def word_graph(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN
             key = edge[0]
             for k in range(1, max_words):
                 following = words.after(k)[at]
-                following[(edge[-1] == 0) | ~_known(frequent.value, _pairs(edge[-1], following))] = 0
+                longer = _longer(key, following)
+                following[(edge[-1] == 0) | ~_known(frequent.value, longer)] = 0
                 edge.append(following)
-                key = _pairs(key, following)
+                key = np.where(following == 0, mix(key), longer)
             _, places, times = np.unique(key, return_index=True, return_counts=True)
             yield _batch(**{name: c[places] for name, c in zip(names, edge, strict=True)}, n=times)
 
