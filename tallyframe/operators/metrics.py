@@ -62,8 +62,8 @@ def roc_auc(
     )
     credit = F.col("__pos") * (F.col("__below") + 0.5 * F.col("__neg"))
     out = ranged.groupBy(*gcols).agg(
-        F.sum(F.col("__pos") + F.col("__neg")).cast("bigint").alias("rows"),
-        F.sum("__pos").cast("bigint").alias("positives"),
+        F.coalesce(F.sum(F.col("__pos") + F.col("__neg")), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("__pos"), F.lit(0)).cast("bigint").alias("positives"),
         F.try_divide(F.sum(credit).cast("double"),
                      (F.sum("__pos").cast("double") * F.sum("__neg").cast("double"))).alias("auc"),
     )

@@ -21,7 +21,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassifier
+from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
@@ -157,6 +158,23 @@ def split_counts(model, rounds: int, n_features: int) -> list[int]:
     return [counts.get(i, 0) for i in range(n_features)]
 
 
+def cut_model(model, rounds: int):
+    """The MLlib classifier made of the first ``rounds`` trees of ``model``; it can be saved and loaded as any other."""
+    context, java = SparkContext.getOrCreate(), model._java_obj
+    gateway, jvm = context._gateway, context._jvm
+    trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(jvm.double, rounds)
+    for k, (tree, weight) in enumerate(zip(java.trees()[:rounds], java.treeWeights()[:rounds], strict=True)):
+        trees[k], weights[k] = tree, weight
+    cut = GBTClassificationModel(jvm.org.apache.spark.ml.classification.GBTClassificationModel(java.uid(), trees, weights))
+    return cut.setFeaturesCol(FEATURES)
+
+
+def native_scores(model, matrix: DataFrame, keep: list[str], out: str = "score") -> DataFrame:
+    """Positive-class probability of an MLlib classifier for rows with an assembled vector."""
+    return model.transform(matrix).select(*map(qcol, keep), vector_to_array(F.col("probability"))[1].alias(out))
+
+
 @dataclass
 class BoostedModel:
     """A fitted ensemble cut at its best round, with the fills and names of its predictors.
@@ -182,19 +200,8 @@ class BoostedModel:
         return self.predict_vectors(assemble(df, self.predictors, self.fills, keep), keep, out)
 
     def predict_vectors(self, matrix: DataFrame, keep: list[str], out: str = "score") -> DataFrame:
-        """``predict`` on rows that already carry the assembled ``__features`` vector.
-
-        All trees are walked in one step; a plan with a column per tree takes minutes to analyse once
-        there are hundreds of them.
-        """
-        trees = read_trees(self.model, self.rounds)
-
-        @F.pandas_udf("double")
-        def share(rows: pd.Series) -> pd.Series:
-            parts = [trees.margins(np.stack(rows.iloc[k:k + 1024]))[:, -1] for k in range(0, len(rows), 1024)]
-            return pd.Series(1 / (1 + np.exp(-2 * np.concatenate([np.empty(0), *parts]))))
-
-        return matrix.select(*map(qcol, keep), share(vector_to_array(F.col(_FEATURES))).alias(out))
+        """``predict`` on rows that already carry the assembled ``__features`` vector."""
+        return native_scores(cut_model(self.model, self.rounds), matrix, keep, out)
 
 
 def fit_classifier(train: DataFrame, valid: DataFrame, predictors: list[str], label: str = "TARGET",

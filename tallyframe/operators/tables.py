@@ -25,19 +25,19 @@ def assemble_blocks(blocks: Mapping[str, DataFrame] | Sequence[DataFrame], key:
                     shared: Sequence[str] = ("split",)) -> DataFrame:
     """Place blocks side by side with left joins on ``key``, the first block being the spine.
 
-    A feature name that appears in two blocks is rejected rather than silently duplicated. Columns in
+    A feature name that appears in two blocks, in whatever case, is rejected rather than silently duplicated. Columns in
     ``shared`` (such as ``split``) are taken from the first block only.
     """
     frames = list(blocks.values()) if isinstance(blocks, Mapping) else list(blocks)
     names = list(blocks) if isinstance(blocks, Mapping) else [str(i) for i in range(len(frames))]
-    seen: dict[str, str] = {c: names[0] for c in frames[0].columns}
+    seen: dict[str, str] = {c.lower(): names[0] for c in frames[0].columns}
     out = frames[0]
     for name, frame in zip(names[1:], frames[1:]):
         cols = [c for c in frame.columns if c != key and c not in shared]
-        clash = [c for c in cols if c in seen]
+        clash = [c for c in cols if c.lower() in seen]
         if clash:
-            raise ValueError(f"block {name!r} repeats columns of block {seen[clash[0]]!r}: {clash[:5]}")
-        seen.update({c: name for c in cols})
+            raise ValueError(f"block {name!r} repeats columns of block {seen[clash[0].lower()]!r}: {clash[:5]}")
+        seen.update({c.lower(): name for c in cols})
         out = out.join(frame.select(qcol(key), *map(qcol, cols)), key, "left")
     return out
 

@@ -117,11 +117,17 @@ def lean_bureau_block(spark: SparkSession, root: str) -> DataFrame:
     return bureau_segments(spark, root, LEAN_BUREAU_SPEC)
 
 
-def _bureau_share_parts(bureau: DataFrame, balance: DataFrame, nan_dummies: bool = True):
+def bureau_vocabulary(bureau: DataFrame, balance: DataFrame, nan_dummies: bool = True):
+    """The values of the bureau text columns and of the monthly status, as ``collect_vocabulary`` gives them."""
+    found = category_vocabulary(bureau, list(BUREAU_TEXT)).unionByName(category_vocabulary(balance, ["STATUS"]))
+    return collect_vocabulary(found, with_null=nan_dummies)
+
+
+def _bureau_share_parts(bureau: DataFrame, balance: DataFrame, nan_dummies: bool = True, vocab=None):
     """Loans with their month rollup and per-status month fractions (one pass over ``bureau_balance``),
     the per-applicant share aggregates, and their (column, value, feature, wide name, alias) entries."""
-    vocab = collect_vocabulary(category_vocabulary(bureau, list(BUREAU_TEXT)), with_null=nan_dummies)
-    status_vocab = collect_vocabulary(category_vocabulary(balance, ["STATUS"]), with_null=nan_dummies).get("STATUS", [])
+    vocab = bureau_vocabulary(bureau, balance, nan_dummies) if vocab is None else vocab
+    status_vocab = vocab.get("STATUS", [])
     statuses = [v for v, _ in status_vocab]
     months = balance.groupBy(LOAN).agg(
         F.min("MONTHS_BALANCE").alias("MONTHS_BALANCE_MIN"),
@@ -166,9 +172,14 @@ def bureau_wide(spark: SparkSession, root: str, spec=BUREAU_SPEC, with_shares: b
     plus the all-loans category and monthly-status shares, all in one aggregation pass per level.
 
     Without ``nan_dummies`` there are no shares of missing values."""
-    bureau, balance = read_table(spark, root, "bureau"), read_table(spark, root, "bureau_balance")
+    return bureau_aggregates(read_table(spark, root, "bureau"), read_table(spark, root, "bureau_balance"), spec, with_shares, nan_dummies)
+
+
+def bureau_aggregates(bureau: DataFrame, balance: DataFrame, spec=BUREAU_SPEC, with_shares: bool = True,
+                      nan_dummies: bool = True, vocab=None) -> DataFrame:
+    """``bureau_wide`` of the given rows; shares are of the values in ``vocab`` or else of all that occur."""
     if with_shares:
-        loans, extra, entries = _bureau_share_parts(bureau, balance, nan_dummies)
+        loans, extra, entries = _bureau_share_parts(bureau, balance, nan_dummies, vocab)
     else:
         loans, extra, entries = loan_rollup(bureau, balance), [], []
     segments = {

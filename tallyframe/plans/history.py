@@ -22,9 +22,10 @@ POS_SPEC = {
 }
 
 
-def _status_share_parts(df: DataFrame, prefix: str, nan_dummies: bool = True):
-    found = collect_vocabulary(category_vocabulary(df, ["NAME_CONTRACT_STATUS"]), with_null=nan_dummies)
-    vocab = found.get("NAME_CONTRACT_STATUS", [])
+def _status_share_parts(df: DataFrame, prefix: str, nan_dummies: bool = True, vocab=None):
+    if vocab is None:
+        vocab = collect_vocabulary(category_vocabulary(df, ["NAME_CONTRACT_STATUS"]), with_null=nan_dummies)
+    vocab = vocab.get("NAME_CONTRACT_STATUS", [])
     values = [v for v, _ in vocab]
     names = [f"__sh{i}" for i in range(len(values))]
     aggs = share_columns("NAME_CONTRACT_STATUS", values, names)
@@ -33,8 +34,8 @@ def _status_share_parts(df: DataFrame, prefix: str, nan_dummies: bool = True):
     return aggs, entries
 
 
-def pos_cash_aggregates(pos: DataFrame, with_shares: bool = False, nan_dummies: bool = True):
-    aggs, entries = _status_share_parts(pos, "POS_", nan_dummies) if with_shares else ([], [])
+def pos_cash_aggregates(pos: DataFrame, with_shares: bool = False, nan_dummies: bool = True, vocab=None):
+    aggs, entries = _status_share_parts(pos, "POS_", nan_dummies, vocab) if with_shares else ([], [])
     cols = spec_columns(POS_SPEC, "POS_") + [F.count(F.lit(1)).alias("POS_COUNT")] + aggs
     return pos.groupBy(KEY).agg(*cols), entries
 
@@ -56,7 +57,12 @@ def pos_cash_category_shares(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pos_cash_wide(spark: SparkSession, root: str, nan_dummies: bool = True) -> DataFrame:
-    agg, entries = pos_cash_aggregates(read_table(spark, root, "pos_cash_balance"), with_shares=True, nan_dummies=nan_dummies)
+    return pos_cash_shares_wide(read_table(spark, root, "pos_cash_balance"), nan_dummies)
+
+
+def pos_cash_shares_wide(pos: DataFrame, nan_dummies: bool = True, vocab=None) -> DataFrame:
+    """Month range, length, days past due and status shares per applicant of the given rows."""
+    agg, entries = pos_cash_aggregates(pos, with_shares=True, nan_dummies=nan_dummies, vocab=vocab)
     renames = {n: w for _, _, w, n in entries}
     return agg.select(*[F.col(c).alias(renames.get(c, c)) for c in agg.columns])
 
@@ -200,9 +206,13 @@ def credit_card_category_stats(spark: SparkSession, root: str) -> DataFrame:
 def credit_card_wide(spark: SparkSession, root: str, stats=CARD_STATS, nan_dummies: bool = True) -> DataFrame:
     """Card block as one wide row per applicant with cards: statistics of every column, status
     indicators included, prefixed ``CC_``, and ``CC_COUNT``."""
-    cc = read_table(spark, root, "credit_card_balance")
+    return credit_card_aggregates(read_table(spark, root, "credit_card_balance"), stats, nan_dummies)
+
+
+def credit_card_aggregates(cc: DataFrame, stats=CARD_STATS, nan_dummies: bool = True, vocab=None) -> DataFrame:
+    """``credit_card_wide`` of the given rows, with the status values of ``vocab`` or else all that occur."""
     text_cols = string_columns(cc)
-    vocab = collect_vocabulary(category_vocabulary(cc, text_cols), with_null=nan_dummies)
+    vocab = collect_vocabulary(category_vocabulary(cc, text_cols), with_null=nan_dummies) if vocab is None else vocab
     encoded = cc.select(*[c for c in cc.columns if c not in text_cols], *one_hot_columns(vocab)).drop("SK_ID_PREV")
     spec = {c: list(stats) for c in encoded.columns if c != KEY}
     return encoded.groupBy(KEY).agg(*spec_columns(spec, "CC_"), F.count(F.lit(1)).alias("CC_COUNT"))

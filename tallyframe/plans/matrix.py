@@ -20,11 +20,19 @@ from tallyframe.plans.spine import KEY, spine
 from tallyframe.sources.fs import fingerprint, shared_root
 from tallyframe.sources.raw import read_table, table_path
 from tallyframe.sources.schemas import RAW_TABLES
-from tallyframe.sources.store import block_read, block_refresh
+from tallyframe.sources.store import block_read, block_refresh, stale_inputs
 
 BLOCK_NAMES = ("application", "peer_ratio", "bureau", "previous_application", "pos_cash", "installments",
                "credit_card")
 
+_APPLICANTS = ("application_train", "application_test")
+# The raw tables from which each block is built.
+BLOCK_INPUTS = {
+    "application": _APPLICANTS, "peer_ratio": _APPLICANTS, "bureau": (*_APPLICANTS, "bureau", "bureau_balance"),
+    "previous_application": (*_APPLICANTS, "previous_application"), "pos_cash": (*_APPLICANTS, "pos_cash_balance"),
+    "installments": (*_APPLICANTS, "installments_payments"), "credit_card": (*_APPLICANTS, "credit_card_balance"),
+}
+
 
 def block_builders(spark: SparkSession, root: str, pooled: bool = False,
                    attach: bool = True) -> dict[str, Callable[[], DataFrame]]:
@@ -66,7 +74,18 @@ def store_root(spark: SparkSession, root: str, pooled: bool = False) -> str:
 
 def refresh_store(spark: SparkSession, root: str, force: bool = False, pooled: bool = False) -> tuple[str, list]:
     store = store_root(spark, root, pooled)
-    return store, block_refresh(spark, store, block_builders(spark, root, pooled), force=force)
+    return store, write_store(spark, root, store, force, pooled)
+
+
+def write_store(spark: SparkSession, root: str, store: str, force: bool = False, pooled: bool = False) -> list[tuple[str, bool]]:
+    """Build the blocks that ``store`` lacks, and record the state of the tables they were built from."""
+    tables = {name: read_table(spark, root, name) for name in RAW_TABLES}
+    return block_refresh(spark, store, block_builders(spark, root, pooled), force, BLOCK_INPUTS, tables)
+
+
+def feature_store_staleness(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Blocks of ``store`` whose input tables under ``root`` have other rows now than when the block was written."""
+    return stale_inputs(spark, store, BLOCK_INPUTS, {name: read_table(spark, root, name) for name in RAW_TABLES})
 
 
 def feature_store_refresh(spark: SparkSession, root: str, force: bool = False) -> DataFrame:
@@ -165,7 +184,7 @@ def aggregate_csv_export(spark: SparkSession, root: str, out_dir: str | None = N
     for name, df in tables.items():
         path = f"{out_dir}/{name}"
         csv_sink(df, path)
-        back = spark.read.option("header", True).csv(path)
+        back = spark.read.csv(path, header=True, escape='"', multiLine=True)
         frames.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("file"), "rows"))
     out = frames[0]
     for f in frames[1:]:

@@ -83,10 +83,10 @@ def lean_previous_block(spark: SparkSession, root: str) -> DataFrame:
     return previous_segments(spark, root, LEAN_PREVIOUS_SPEC)
 
 
-def _share_parts(prev: DataFrame, nan_dummies: bool = True):
+def _share_parts(prev: DataFrame, nan_dummies: bool = True, vocab=None):
     """Share aggregates for every text column value, and their (column, value, feature, wide name, alias)."""
     columns = string_columns(prev)
-    vocab = collect_vocabulary(category_vocabulary(prev, columns), with_null=nan_dummies)
+    vocab = collect_vocabulary(category_vocabulary(prev, columns), with_null=nan_dummies) if vocab is None else vocab
     aggs, entries = [], []
     for column in columns:
         values = [v for v, _ in vocab.get(column, [])]
@@ -120,8 +120,14 @@ def previous_wide(spark: SparkSession, root: str, spec=PREVIOUS_SPEC, with_share
     Segment aggregates and shares are computed in the same aggregation pass. Without ``nan_dummies``
     there are no shares of missing values.
     """
-    prev = clean(read_table(spark, root, "previous_application"))
-    extra, entries = _share_parts(prev, nan_dummies) if with_shares else ([], [])
+    return previous_aggregates(read_table(spark, root, "previous_application"), spec, with_shares, nan_dummies)
+
+
+def previous_aggregates(previous: DataFrame, spec=PREVIOUS_SPEC, with_shares: bool = True, nan_dummies: bool = True,
+                        vocab=None) -> DataFrame:
+    """``previous_wide`` of the given rows; shares are of the values in ``vocab`` or else of all that occur."""
+    prev = clean(previous)
+    extra, entries = _share_parts(prev, nan_dummies, vocab) if with_shares else ([], [])
     wide = segment_aggregate(prev, [KEY], spec, _segments(), extra=extra)
     renames = {n: w for _, _, _, w, n in entries}
     return wide.select(*[F.col(c).alias(renames.get(c, c)) for c in wide.columns])

@@ -2,10 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from tallyframe.operators.metrics import roc_auc
-from tallyframe.operators.models import FEATURES, BoostParams, assemble, best_round, fit_classifier, model_impute
+from tallyframe.operators.models import (
+    FEATURES, BoostParams, assemble, best_round, cut_model, fit_classifier, model_impute, native_scores,
+)
 from tallyframe.operators.trees import read_trees
 
 SMALL = BoostParams(max_iter=8, max_depth=3, min_instances_per_node=5, patience=5)
@@ -98,3 +101,20 @@ def test_auc_keeps_groups_without_usable_rows(spark):
     got = roc_auc(spark.createDataFrame(rows, "g string, y int, s double"), "y", "s", by=["g"]).collect()
     assert {r.g: (r.rows, r.positives, r.auc) for r in got} == {
         "a": (2, 1, 1.0), "b": (0, 0, None), "c": (0, 0, None), "d": (0, 0, None), "e": (1, 1, None)}
+
+
+def test_auc_without_usable_rows_counts_none(spark):
+    got = roc_auc(spark.createDataFrame([(1, None), (None, 0.4)], "y int, s double"), "y", "s").collect()
+    assert [tuple(r) for r in got] == [(0, 0, None)]
+
+
+def test_cut_model_scores_and_saves_natively(spark, tmp_path):
+    df = _rows(spark)
+    fit = fit_classifier(df, df, ["signal", "noise", "gappy"], "TARGET", SMALL)
+    rows = assemble(df, fit.predictors, fit.fills, ["SK_ID_CURR"]).orderBy("SK_ID_CURR")
+    cut = cut_model(fit.model, 3)
+    cut.save(f"{tmp_path}/model")
+    margins = read_trees(fit.model).margins(np.array([r[FEATURES].toArray() for r in rows.collect()]))[:, 2]
+    for model in (cut, GBTClassificationModel.load(f"{tmp_path}/model")):
+        got = [r.score for r in native_scores(model, rows, ["SK_ID_CURR"]).collect()]
+        np.testing.assert_allclose(got, 1 / (1 + np.exp(-2 * margins)), rtol=1e-9)
