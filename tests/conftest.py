@@ -39,6 +39,11 @@ def sf001() -> str:
     return f"{data_root()}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def smallest() -> str:
+    return f"{data_root()}/sf0.001"
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{data_root()}/odd"
