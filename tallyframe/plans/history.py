@@ -167,10 +167,18 @@ def card_numeric_columns(cc: DataFrame) -> list[str]:
 def credit_card_features(spark: SparkSession, root: str, stats=CARD_STATS) -> DataFrame:
     """One row per spine applicant and numeric card column: the statistics and the applicant's row count."""
     cc = read_table(spark, root, "credit_card_balance")
-    columns = card_numeric_columns(cc)
-    spec = {c: list(stats) for c in columns}
-    agg = cc.groupBy(KEY).agg(*spec_columns(spec, "CC_"), F.count(F.lit(1)).alias("CC_COUNT"))
-    wide = spine(spark, root).join(agg, KEY, "left")
+    return card_statistics_by_column(spine(spark, root), card_statistics(cc, stats), card_numeric_columns(cc), stats)
+
+
+def card_statistics(cc: DataFrame, stats=CARD_STATS) -> DataFrame:
+    """Per applicant: ``CC_{column}_{STATISTIC}`` for every numeric card column, and ``CC_COUNT``."""
+    spec = {c: list(stats) for c in card_numeric_columns(cc)}
+    return cc.groupBy(KEY).agg(*spec_columns(spec, "CC_"), F.count(F.lit(1)).alias("CC_COUNT"))
+
+
+def card_statistics_by_column(applicants: DataFrame, statistics: DataFrame, columns: list[str], stats=CARD_STATS) -> DataFrame:
+    """``card_statistics`` with one row for each of the ``applicants`` and ``columns``."""
+    wide = applicants.join(statistics, KEY, "left")
     rows = [
         [text(c).alias("column")] + [F.col(f"CC_{c}_{s.upper()}").alias(s.upper()) for s in stats]
         + [F.col("CC_COUNT").alias("COUNT")]

@@ -66,8 +66,17 @@ def _spec_names(spec):
 
 
 def previous_segments(spark: SparkSession, root: str, spec=PREVIOUS_SPEC) -> DataFrame:
-    prev = clean(read_table(spark, root, "previous_application"))
-    wide = spine(spark, root).join(segment_aggregate(prev, [KEY], spec, _segments()), KEY, "left")
+    return by_segment(spine(spark, root), segment_features(read_table(spark, root, "previous_application"), spec), spec)
+
+
+def segment_features(prev: DataFrame, spec=PREVIOUS_SPEC) -> DataFrame:
+    """Per applicant: the spec's aggregates of its earlier applications, named ``{SEGMENT}_{column}_{FUNCTION}``."""
+    return segment_aggregate(clean(prev), [KEY], spec, _segments())
+
+
+def by_segment(applicants: DataFrame, features: DataFrame, spec=PREVIOUS_SPEC) -> DataFrame:
+    """``segment_features`` with one row for each of the ``applicants`` and segments."""
+    wide = applicants.join(features, KEY, "left")
     names = _spec_names(spec)
     rows = [[text(seg).alias("segment")] + [F.col(f"{seg}_{n}").alias(n) for n in names] for seg in SEGMENTS]
     return explode_rows(wide, [KEY, "split"], rows).select(KEY, "segment", "split", *names)

@@ -1,7 +1,7 @@
-"""Incremental versions of two blocks, as Structured Streaming queries over appended files.
+"""Incremental versions of five blocks, as Structured Streaming queries over appended files.
 
-Both read a folder that new Parquet files are appended to (``maxFilesPerTrigger`` bounds each
-micro-batch), keep per-key aggregation state in the checkpoint, and publish the changed keys of
+Each reads a folder that new Parquet files are appended to (``maxFilesPerTrigger`` bounds each
+micro-batch), keeps per-key aggregation state in the checkpoint, and publishes the changed keys of
 every batch through an ``UpsertLog``. Late rows for old months or instalments are ordinary rows
 here: the aggregates do not depend on event time, so no watermark drops them.
 """
@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.operators.aggregate import spec_columns
+from tallyframe.plans import history, previous
 from tallyframe.plans.history import INSTALLMENTS_SPEC, lateness
 from tallyframe.sources.raw import apply_declared_types
-from tallyframe.sources.schemas import BUREAU_BALANCE, INSTALLMENTS_PAYMENTS
+from tallyframe.sources.schemas import (
+    BUREAU_BALANCE, CREDIT_CARD_BALANCE, INSTALLMENTS_PAYMENTS, POS_CASH_BALANCE, PREVIOUS_APPLICATION,
+)
 from tallyframe.streaming.upsert import UpsertLog
 
 LOAN = "SK_ID_BUREAU"
@@ -102,3 +105,50 @@ def current_installments_block(spark: SparkSession, work_dir: str, spine: DataFr
     names = installment_names(spec)
     latest = UpsertLog(f"{work_dir}/result", [KEY]).current(spark, names)
     return spine.select(KEY, "split").join(latest, KEY, "left")
+
+
+# ---------------------------------------------------------------- monthly loans, cards and earlier applications
+
+def _start_by_applicant(features: DataFrame, work_dir: str, available_now: bool, name: str) -> StreamingQuery:
+    return _start(features, UpsertLog(f"{work_dir}/result", [KEY]), f"{work_dir}/checkpoint", available_now, name)
+
+
+def _current_by_applicant(spark: SparkSession, work_dir: str) -> DataFrame:
+    return UpsertLog(f"{work_dir}/result", [KEY]).current(spark)
+
+
+def start_pos_cash_block(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1,
+                         available_now: bool = True) -> StreamingQuery:
+    """Start the month range, length and days past due over ``pos_cash_balance`` files appended to ``source_dir``."""
+    features, _ = history.pos_cash_aggregates(_source(spark, source_dir, POS_CASH_BALANCE, files_per_batch))
+    return _start_by_applicant(features, work_dir, available_now, "pos_cash_block")
+
+
+def current_pos_cash_block(spark: SparkSession, work_dir: str, spine: DataFrame) -> DataFrame:
+    """The spine with the newest features of monthly loans; applicants without rows get NULL."""
+    return spine.select(KEY, "split").join(_current_by_applicant(spark, work_dir), KEY, "left")
+
+
+def start_credit_card_block(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1,
+                            available_now: bool = True) -> StreamingQuery:
+    """Start the five statistics of every numeric card column over ``credit_card_balance`` files appended to ``source_dir``."""
+    features = history.card_statistics(_source(spark, source_dir, CREDIT_CARD_BALANCE, files_per_batch))
+    return _start_by_applicant(features, work_dir, available_now, "credit_card_block")
+
+
+def current_credit_card_block(spark: SparkSession, work_dir: str, spine: DataFrame) -> DataFrame:
+    """The newest card statistics, one row per spine applicant and column."""
+    columns = history.card_numeric_columns(spark.createDataFrame([], declared_schema(CREDIT_CARD_BALANCE)))
+    return history.card_statistics_by_column(spine.select(KEY, "split"), _current_by_applicant(spark, work_dir), columns)
+
+
+def start_previous_application_block(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1,
+                                     available_now: bool = True) -> StreamingQuery:
+    """Start the features of earlier applications over ``previous_application`` files appended to ``source_dir``."""
+    features = previous.segment_features(_source(spark, source_dir, PREVIOUS_APPLICATION, files_per_batch))
+    return _start_by_applicant(features, work_dir, available_now, "previous_application_block")
+
+
+def current_previous_application_block(spark: SparkSession, work_dir: str, spine: DataFrame) -> DataFrame:
+    """The newest features of earlier applications, one row per spine applicant and segment."""
+    return previous.by_segment(spine.select(KEY, "split"), _current_by_applicant(spark, work_dir))

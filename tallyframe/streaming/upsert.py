@@ -49,6 +49,8 @@ class UpsertLog:
                                              F.max(BATCH).cast("bigint").alias(BATCH))
         return latest.select(*self.key, *[F.col("__v").getField(c).alias(c) for c in columns], BATCH)
 
-    def current(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-        """Newest value of every key."""
+    def current(self, spark: SparkSession, columns: Sequence[str] | None = None) -> DataFrame:
+        """Newest value of every key, in the given columns or else in all of them."""
+        if columns is None:
+            columns = [c for c in spark.read.parquet(self.batches).columns if c not in (*self.key, BATCH)]
         return self._newest(spark, columns).drop(BATCH)

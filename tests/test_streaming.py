@@ -4,12 +4,17 @@ import shutil
 import uuid
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.plans import history, previous, spine
+from tallyframe.sources.raw import table_path
+from tallyframe.streaming import profiles
 from tallyframe.streaming.profiles import (
     current_balance_profile, current_installments_block, start_balance_profile, start_installments_block,
 )
 from tallyframe.streaming.upsert import UpsertLog
+from tests.compare import assert_frames_match
 
 
 def _append(spark, rows, schema, landing):
@@ -81,3 +86,18 @@ def test_unfinished_snapshot_is_ignored(spark, tmp_path):
         log.write_batch(spark.createDataFrame([(k % 2, k)], "k bigint, v bigint"), k)
     (tmp_path / "log" / "snapshots" / "3" / "_SUCCESS").unlink()
     assert {r.k: r.v for r in log.current(spark, ["v"]).collect()} == {0: 2, 1: 3}
+
+
+@pytest.mark.parametrize("table,name,batch,keys", [
+    ("pos_cash_balance", "pos_cash_block", history.pos_cash_block, ["SK_ID_CURR"]),
+    ("credit_card_balance", "credit_card_block", history.credit_card_block, ["SK_ID_CURR", "column"]),
+    ("previous_application", "previous_application_block", previous.previous_application_block, ["SK_ID_CURR", "segment"]),
+])
+def test_streamed_block_equals_the_whole_table(spark, smallest, tmp_path, table, name, batch, keys):
+    rows = spark.read.parquet(table_path(smallest, table))
+    landing, work = f"{tmp_path}/landing", f"{tmp_path}/work"
+    for part in (0, 1):  # the query ends after each part and starts again from its saved progress
+        rows.filter(F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == part).repartition(2).write.mode("append").parquet(landing)
+        getattr(profiles, f"start_{name}")(spark, landing, work).awaitTermination()
+    got = getattr(profiles, f"current_{name}")(spark, work, spine.spine(spark, smallest))
+    assert_frames_match(got, batch(spark, smallest).toPandas(), keys)
