@@ -22,7 +22,9 @@ def settled_instalments(payments: DataFrame) -> DataFrame:
     instalments is spread over many tasks.
     """
     is_payment = F.col("AMT_PAYMENT").isNotNull() & F.col("DAYS_ENTRY_PAYMENT").isNotNull()
-    days = payments.repartition(*INSTALMENT).distinct().groupBy(*INSTALMENT, F.when(is_payment, F.col("DAYS_ENTRY_PAYMENT")).alias("day")).agg(
+    # Spark shuffles again for keys of type double, so the version is compared as text.
+    rows = payments.withColumn("NUM_INSTALMENT_VERSION", (F.col("NUM_INSTALMENT_VERSION") + 0.0).cast("string"))
+    days = rows.repartition(*INSTALMENT).distinct().groupBy(*INSTALMENT, F.when(is_payment, F.col("DAYS_ENTRY_PAYMENT")).alias("day")).agg(
         F.max("AMT_INSTALMENT").alias("due"), F.min("DAYS_INSTALMENT").alias("due_day"),
         F.coalesce(F.sum(F.when(is_payment, F.col("AMT_PAYMENT"))), F.lit(0.0)).alias("paid"))
     whole = Window.partitionBy(*INSTALMENT)
