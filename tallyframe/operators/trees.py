@@ -26,13 +26,17 @@ class Trees(NamedTuple):
     weights: np.ndarray
     depth: int
 
-    def margins(self, rows: np.ndarray) -> np.ndarray:
-        """Weighted sum of the first 1, 2, ... trees for each row of predictors."""
+    def leaves(self, rows: np.ndarray) -> np.ndarray:
+        """The leaf at which each row of predictors arrives in every tree."""
         at = np.broadcast_to(self.roots, (len(rows), len(self.roots)))
         own = np.arange(len(rows))[:, None]
         for _ in range(self.depth):
             at = np.where(rows[own, self.features[at]] <= self.thresholds[at], self.lower[at], self.upper[at])
-        return np.cumsum(self.values[at] * self.weights, axis=1)
+        return at
+
+    def margins(self, rows: np.ndarray) -> np.ndarray:
+        """Weighted sum of the first 1, 2, ... trees for each row of predictors."""
+        return np.cumsum(self.values[self.leaves(rows)] * self.weights, axis=1)
 
 
 def read_trees(model, rounds: int | None = None) -> Trees:
