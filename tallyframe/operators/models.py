@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -253,8 +253,8 @@ def _regressor(params: BoostParams, label: str) -> GBTRegressor:
 def _fit_imputation(rows: DataFrame, params: BoostParams) -> tuple[object, int, float, float]:
     """Model, rounds to use, step from the mean towards the prediction, and the mean of ``__label``.
 
-    A quarter of the rows is held out. For every number of rounds the best step is the regression of
-    the held-out values on the predictions; the pair with the lowest squared error is kept.
+    A quarter of the rows is held out first. For every number of rounds the best step is the regression of
+    the held-out values on the predictions; with the pair of the lowest squared error, all rows are fitted.
     """
     parts = rows.withColumn("__held", F.pmod(F.xxhash64(vector_to_array(F.col(_FEATURES))), F.lit(4)) == 0)
     mean = rows.agg(F.avg("__label")).first()[0]
@@ -275,7 +275,9 @@ def _fit_imputation(rows: DataFrame, params: BoostParams) -> tuple[object, int,
         measure, "m long, square double, product double").groupBy("m").agg(F.sum("square"), F.sum("product")).collect()
     gains = [(max(p, 0.0) ** 2 / s, -m, max(p, 0.0) / s) for m, s, p in sums if s > 0]
     gain, m, step = max(gains, default=(0.0, 0, 0.0))
-    return model, 1 - m, min(step, 1.0) * IMPUTE_CAUTION if gain else 0.0, mean
+    if not gain:
+        return None, 0, 0.0, mean
+    return _regressor(replace(params, max_iter=1 - m), "__label").fit(rows), 1 - m, min(step, 1.0) * IMPUTE_CAUTION, mean
 
 
 def model_impute(df: DataFrame, targets: list[str], predictors: list[str], by: str = "split",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.tables import assemble_blocks
 from tallyframe.plans.scoring import fold_importances_of_top
-from tallyframe.sources.store import block_refresh, csv_sink, stale_inputs
+from tallyframe.sources.store import block_read, block_refresh, block_write, csv_sink, prediction_export, stale_inputs
 
 
 def test_only_changed_rows_make_a_block_stale(spark, tmp_path):
@@ -53,3 +53,21 @@ def test_top_features_have_a_row_for_every_fold(spark):
     rows = [("a", f, 5 - f) for f in (1, 2)] + [("b", f, 0) for f in (1, 2)] + [("c", 1, 9), ("c", 2, 0)]
     got = fold_importances_of_top(spark.createDataFrame(rows, "feature string, fold int, importance bigint"), 2)
     assert sorted(map(tuple, got.collect())) == [("a", 1, 4, 2), ("a", 2, 3, 2), ("c", 1, 9, 1), ("c", 2, 0, 1)]
+
+
+def test_blocks_keep_rows_and_types_by_split(spark, tmp_path):
+    rows = [(1, None, "train"), (2, 0.5, "train"), (3, float("nan"), "test")]
+    block = spark.createDataFrame(rows, "SK_ID_CURR long, x double, split string")
+    block_write(block, str(tmp_path), "b")
+    back = block_read(spark, str(tmp_path), "b")
+    assert dict(back.dtypes) == dict(block.dtypes)
+    assert back.select(block.columns).exceptAll(block).isEmpty() and back.count() == 3
+    assert [r.SK_ID_CURR for r in block_read(spark, str(tmp_path), "b", ["test"]).collect()] == [3]
+    block_write(block.filter("SK_ID_CURR = 1"), str(tmp_path), "b")
+    assert [r.SK_ID_CURR for r in block_read(spark, str(tmp_path), "b").collect()] == [1]
+
+
+def test_exported_scores_have_two_columns(spark, tmp_path):
+    prediction_export(spark.createDataFrame([(7, "x", 0.25)], "SK_ID_CURR long, other string, score double"), f"{tmp_path}/scores")
+    back = spark.read.csv(f"{tmp_path}/scores", header=True)
+    assert back.columns == ["SK_ID_CURR", "TARGET"] and [tuple(r) for r in back.collect()] == [("7", "0.25")]
