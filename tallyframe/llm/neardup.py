@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.components import connected_components
@@ -154,6 +154,41 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(bands.ravel().view(np.int64)), pa.array(np.repeat(keys, BANDS))], names=["band", "set_key"])
 
 
+def likely_links(registers: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect all sets between which a chain of high enough estimates leads.
+
+    Every set is compared only with those not reached yet, so a group of like sets costs little.
+    """
+    links, rest, waiting = [], np.arange(len(sizes)), []
+    while len(rest):
+        if not waiting:
+            waiting, rest = [int(rest[0])], rest[1:]
+        own = waiting.pop()
+        chance = chance_of_collision(sizes[rest], sizes[own])
+        agree = (registers[rest] == registers[own]).mean(axis=1)
+        found = (agree - chance) / np.maximum(1 - chance, 1e-9) >= MIN_ESTIMATE
+        links += [(int(k), own) for k in rest[found]]
+        waiting += rest[found].tolist()
+        rest = rest[~found]
+    return links
+
+
+def _estimated(group: pa.Table) -> pa.Table:
+    """Links between the sets of one band whose sketches are alike."""
+    keys = group["set_key"].to_numpy()
+    registers = np.frombuffer(b"".join(group["sketch"].to_pylist()), dtype=np.uint16).reshape(-1, REGISTERS)
+    links = np.array(likely_links(registers, group["n_shingles"].to_numpy()), dtype=np.int64).reshape(-1, 2)
+    return pa.table({"a": keys[links[:, 0]], "b": keys[links[:, 1]]})
+
+
+def _in_pairs_of_blocks(members: DataFrame, group: str, blocks: Column) -> DataFrame:
+    """Deal each group to ``blocks`` blocks and repeat its rows so that every pair of blocks ``i``, ``j`` is together."""
+    blocked = members.join(members.groupBy(group).agg(blocks.cast("int").alias("blocks")), group).withColumn(
+        "own", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
+    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least("own", k).alias("i"), F.greatest("own", k).alias("j")))
+    return blocked.withColumn("pair", F.explode(others)).select(*members.columns, "pair.i", "pair.j")
+
+
 def _confirm(group: pa.Table) -> pa.Table:
     """Links between the sets of one group whose full sets are similar enough."""
     group = group.combine_chunks()
@@ -179,8 +214,9 @@ def _confirm(group: pa.Table) -> pa.Table:
 def _grouped(texts: DataFrame) -> DataFrame:
     """Group of every ``doc_id``: ``doc_id``, ``n_shingles``, ``root`` (the same in a group) and ``full`` (has words).
 
-    Equal sets are handled as one. Sets that share a band of registers form candidate groups; within
-    a group, pairs whose estimate is high enough are confirmed on the full sets. A large group is cut
+    Equal sets are handled as one. Sets that share a band of registers are compared by their sketches, and
+    chains of high enough estimates form candidate groups, so texts that only have a template in common stay
+    apart. Within a group, such pairs are confirmed on the full sets. A large band or group is cut
     into blocks, each pair of which is a task of its own, so every pair is looked at and no task
     holds more than two blocks. Tasks return a spanning forest, never all pairs.
     """
@@ -195,25 +231,26 @@ def _grouped(texts: DataFrame) -> DataFrame:
     sets = spark.read.parquet(f"{work}/sets")
 
     bands = sets.select("set_key", "sketch").mapInArrow(_band_rows, "band long, set_key long")
-    hubs = bands.groupBy("band").agg(F.min("set_key").alias("hub"), F.max("set_key").alias("top")).filter("hub != top")
-    near = bands.join(hubs.select("band", "hub"), "band").select(F.col("set_key").alias("a"), F.col("hub").alias("b"))
-    groups = connected_components(near)
+    shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("set_key").alias("first"), F.bit_xor(F.xxhash64("set_key")).alias("all"))
+    # Copies share many bands; of those with the same members one is enough.
+    telling = shared.filter("n > 1").groupBy("n", "first", "all").agg(F.min("band").alias("band")).select("band")
+    near = bands.join(telling, "band").join(sets.select("set_key", "n_shingles", "sketch"), "set_key")
+    near.write.parquet(f"{work}/near")
+    compared = _in_pairs_of_blocks(spark.read.parquet(f"{work}/near"), "band", F.ceil(F.count("*") / BLOCK_SETS))
+    groups = connected_components(compared.groupBy("band", "i", "j").applyInArrow(_estimated, "a long, b long"))
 
     members = sets.join(groups.withColumnRenamed("node", "set_key"), "set_key")
     members.write.parquet(f"{work}/members")
     members = spark.read.parquet(f"{work}/members")
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    blocked = members.join(members.groupBy("root").agg(blocks.alias("blocks")), "root").withColumn(
-        "own", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
-    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least("own", k).alias("i"), F.greatest("own", k).alias("j")))
-    tasks = blocked.join(texts, "doc_id").withColumn("pair", F.explode(others)).select(
-        "root", "pair.i", "pair.j", "set_key", "n_shingles", "sketch", "text")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES))
+    tasks = _in_pairs_of_blocks(members, "root", blocks).join(texts, "doc_id")
     links = tasks.groupBy("root", "i", "j").applyInArrow(_confirm, "a long, b long")
     linked = connected_components(links).withColumnRenamed("node", "set_key")
 
     return sketches.join(linked, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_key").alias("root"), (F.col("n_shingles") > 0).alias("full"))
 
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of documents connected by a similarity of 0.75 or more between their runs of five words.
 

@@ -3,9 +3,12 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyframe.llm import neardup
+from tallyframe.llm.textarrays import Text
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -66,3 +69,14 @@ def test_removal_keeps_every_different_text_once(spark):
     assert left.columns == docs.columns
     assert sorted(map(str, left.select("doc_id", "text").collect())) == sorted(
         f"Row(doc_id={d}, text={t!r})" for d, t in [(1, one), (3, other), (7, "only this one is there twice"), (8, None), (8, ""), (9, "x")])
+
+
+def test_pages_of_one_template_are_no_candidates():
+    pick, vocabulary = random.Random(6), [f"w{k}" for k in range(5000)]
+    template = pick.choices(vocabulary, k=100)
+    pages = [" ".join(template + pick.choices(vocabulary, k=100)) for _ in range(300)]
+    pages += [pages[0] + " end", pages[0] + " end again"]
+    rows, hashes = neardup.shingle_sets(Text(pa.array(pages)))
+    firsts = np.searchsorted(rows, np.arange(len(pages)))
+    links = neardup.likely_links(neardup.sketch(hashes, firsts), np.bincount(rows))
+    assert {k for link in links for k in link} == {0, 300, 301} and len(links) == 2
