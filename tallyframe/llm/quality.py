@@ -18,11 +18,17 @@ LEAST_LEFT = 0.5
 SENTENCE_END = r"""[.!?:;,…。！？؟।]["'”’»)\]]*\s*$"""
 # Menus and breadcrumbs: three or more short items with separators between them.
 NAVIGATION = r"^\s*[^|»›•·>]{0,40}(?:\s[|»›•·>]\s[^|»›•·>]{0,40}){2,}$"
-# Phrases of site furniture, in lower case.
+# Phrases of site furniture in English, German, French and Spanish, in lower case.
 BOILERPLATE = (
     "lorem ipsum", "enable javascript", "javascript is disabled", "cookie policy", "we use cookies", "accept cookies",
     "privacy policy", "terms of use", "terms of service", "all rights reserved", "click here", "read more",
     "sign in", "log in", "subscribe to", "share this", "skip to content", "back to top",
+    "javascript aktivieren", "wir verwenden cookies", "cookies akzeptieren", "datenschutzerklärung", "nutzungsbedingungen",
+    "alle rechte vorbehalten", "hier klicken", "weiterlesen", "jetzt anmelden", "newsletter abonnieren", "zum inhalt springen", "nach oben",
+    "activer javascript", "nous utilisons des cookies", "accepter les cookies", "politique de confidentialité", "mentions légales",
+    "conditions d'utilisation", "tous droits réservés", "cliquez ici", "lire la suite", "se connecter", "aller au contenu", "haut de page",
+    "habilitar javascript", "utilizamos cookies", "aceptar cookies", "política de privacidad", "aviso legal", "términos de uso",
+    "todos los derechos reservados", "haga clic aquí", "leer más", "iniciar sesión", "saltar al contenido", "volver arriba",
 )
 
 

@@ -82,6 +82,15 @@ def test_navigation_lines_go_and_prose_stays(spark):
     assert not got[2].kept
 
 
+def test_site_furniture_goes_in_every_language(spark):
+    # Made-up lines as they stand under web pages.
+    furniture = ["© 2020 Example Ltd. All rights reserved.", "© 2020 Muster GmbH. Alle Rechte vorbehalten.",
+                 "© 2020 Exemple SARL. Tous droits réservés.", "© 2020 Ejemplo SL. Todos los derechos reservados."]
+    prose = "Der Vertrag regelt, welche Rechte dem Verlag bleiben."
+    got = quality.clean_lines(_docs(spark, [(k, f"{line}\n{prose}", None, None) for k, line in enumerate(furniture)])).collect()
+    assert [r.clean_text for r in got] == [prose] * 4
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(k, "w " * (k % 17), None, s) for k in range(600) for s in (["a", "b", "c", None][k % 4],)]
     rows += [(1000, None, None, "empty"), rows[5], rows[5]]
