@@ -113,21 +113,3 @@ def share_columns(
         hit = qcol(column).eqNullSafe(F.lit(value)).cast("double")
         out.append(aggregate_expr("mean", hit, segment).alias(name))
     return out
-
-
-def explode_groups(
-    df: DataFrame, id_cols: Sequence[str], label: str, groups: Mapping[str, Mapping[str, str]]
-) -> DataFrame:
-    """Turn a wide row into one row per group.
-
-    ``groups`` maps a group label (written to column ``label``) to ``{output field: wide column}``;
-    every group must name the same output fields. This is a generator over each row, not a join.
-    """
-    fields = list(next(iter(groups.values())))
-    structs = [
-        F.struct(F.lit(g).alias(label), *[qcol(src).alias(dst) for dst, src in mapping.items()])
-        for g, mapping in groups.items()
-    ]
-    exploded = df.select(*map(qcol, id_cols), F.explode(F.array(*structs)).alias("__g"))
-    return exploded.select(*map(qcol, id_cols), F.col(f"__g.{label}").alias(label),
-                           *[F.col("__g").getField(f).alias(f) for f in fields])

@@ -67,10 +67,6 @@ def collect_vocabulary(vocab: DataFrame, with_null: bool = True) -> dict[str, li
     return {c: [(v, d) for v, d, _ in sorted(items, key=lambda t: t[2])] for c, items in out.items()}
 
 
-def fit_vocabulary(df: DataFrame, columns: Sequence[str] | None = None, with_null: bool = True):
-    return collect_vocabulary(category_vocabulary(df, columns), with_null=with_null)
-
-
 def one_hot_columns(vocab: Mapping[str, Sequence[tuple[str | None, str]]], prefix: str = "") -> list[Column]:
     """Indicator columns for a fitted vocabulary: 1 where the value matches (NULL matches NULL), else 0."""
     out = []

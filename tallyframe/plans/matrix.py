@@ -1,21 +1,27 @@
 """The seven applicant feature blocks, their store, and the wide model-ready matrix.
 
 Blocks are keyed by ``SK_ID_CURR`` with ``split``, one row per spine applicant. The store folder is
-derived from the session's shared folder and a fingerprint of the input files and block versions,
-so a changed input never reuses stale blocks.
+derived from the session's shared folder, a fingerprint of the input files and a digest of the code that
+defines the blocks, so neither a changed input nor a changed definition reuses old blocks.
 """
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import tallyframe
+from tallyframe import functions
+from tallyframe.functions import columns as column_functions
+from tallyframe.functions import qcol
+from tallyframe.operators import aggregate, columns, encode, models, ranks
 from tallyframe.operators.tables import assemble_blocks
 from tallyframe.plans import application as app
 from tallyframe.plans import bureau, history, previous
+from tallyframe.plans import spine as applicants
 from tallyframe.plans.spine import KEY, spine
 from tallyframe.sources.fs import fingerprint, shared_root
 from tallyframe.sources.raw import read_table, table_path
@@ -65,11 +71,20 @@ def block_builders(spark: SparkSession, root: str, pooled: bool = False,
     }
 
 
+# The code that decides what the blocks hold.
+_DEFINITIONS = (functions, column_functions, aggregate, columns, encode, models, ranks, app, bureau, history, previous, applicants)
+
+
+def definition_digest() -> str:
+    """Changes with the code of the blocks."""
+    return hashlib.sha1("".join(map(inspect.getsource, _DEFINITIONS)).encode()).hexdigest()[:12]
+
+
 def store_root(spark: SparkSession, root: str, pooled: bool = False) -> str:
-    """The block store for these inputs: ``{shared}/feature_store/{fingerprint}``."""
+    """The block store for these inputs: ``{shared}/feature_store/{inputs}-{definitions}-{variant}``."""
     digest = fingerprint(spark, [table_path(root, t) for t in RAW_TABLES])
     variant = "pooled" if pooled else "canonical"
-    return f"{shared_root(spark)}/feature_store/{digest}-{tallyframe.__version__}-{variant}"
+    return f"{shared_root(spark)}/feature_store/{digest}-{definition_digest()}-{variant}"
 
 
 def refresh_store(spark: SparkSession, root: str, force: bool = False, pooled: bool = False) -> tuple[str, list]:
@@ -140,14 +155,18 @@ def raw_table_ingest(spark: SparkSession, root: str, fmt: str = "parquet") -> Da
     """Read each raw export (Parquet or headed CSV) with its declared types, NaN and missing tokens as
     NULL, and write it as typed Parquet under ``{shared}/typed/{fingerprint}``, a folder every block
     job accepts as its input root. Returns one row per table with its row and column counts."""
-    from tallyframe.sources.raw import csv_scan
+    from tallyframe.sources.raw import csv_scan, missing_to_null
     from tallyframe.sources.schemas import DECLARED
 
     sources = [table_path(root, t, fmt) for t in RAW_TABLES]
     out_root = f"{shared_root(spark)}/typed/{fingerprint(spark, sources)}"
     frames = []
     for name, src in zip(RAW_TABLES, sources):
-        df = read_table(spark, root, name) if fmt == "parquet" else csv_scan(spark, src, DECLARED[name])
+        if fmt == "parquet":
+            df = read_table(spark, root, name)
+            df = df.select(*((missing_to_null(qcol(c)).alias(c) if kind == "string" else qcol(c)) for c, kind in df.dtypes))
+        else:
+            df = csv_scan(spark, src, DECLARED[name])
         dest = table_path(out_root, name)
         df.write.mode("overwrite").parquet(dest)
         back = spark.read.parquet(dest)

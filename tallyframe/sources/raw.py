@@ -57,6 +57,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return apply_declared_types(df, DECLARED.get(name, {}))
 
 
+def missing_to_null(c: Column) -> Column:
+    """NULL where a text is one of the usual tokens for a missing value."""
+    return F.when(~F.trim(c).isin(*MISSING_TOKENS), c)
+
+
 def csv_scan(spark: SparkSession, path: str, declared: dict[str, str] | None = None,
              multi_line: bool = False) -> DataFrame:
     """Read a headed CSV export, in which a doubled quote inside quotes is one quote.
@@ -72,15 +77,9 @@ def csv_scan(spark: SparkSession, path: str, declared: dict[str, str] | None = N
     raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=multi_line)
     cols = []
     for name in raw.columns:
-        c = qcol(name)
-        c = F.when(F.trim(c).isin(*MISSING_TOKENS), F.lit(None)).otherwise(c)
+        c = missing_to_null(qcol(name))
         target = declared.get(name)
         if target is not None and target != "string":
             c = parse_text(F.trim(c), target)
         cols.append(c.alias(name))
     return apply_declared_types(raw.select(*cols), declared)
-
-
-def read_raw_tables(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
-    names = list(DECLARED) if names is None else list(names)
-    return {n: read_table(spark, root, n) for n in names}

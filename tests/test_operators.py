@@ -16,7 +16,7 @@ from tallyframe.operators.encode import (
 from tallyframe.operators.metrics import roc_auc
 from tallyframe.operators.ranks import exact_median, hash_row_number
 from tallyframe.operators.splits import stratified_kfold_assign
-from tallyframe.operators.tables import assemble_blocks, attach_to_spine, sample_rows
+from tallyframe.operators.tables import assemble_blocks, attach_to_spine, keep_members, sample_rows
 
 
 def close(a, b, tol=1e-6):
@@ -143,6 +143,12 @@ def test_attach_to_spine_keeps_keys_without_history(spark):
     assert set(rows) == {1, 2} and rows[2].v_SUM is None and rows[2].v_SIZE is None
 
 
+def test_keep_members_adds_and_repeats_nothing(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c")], "k long, x string")
+    keys = spark.createDataFrame([(1, "z"), (1, "y"), (None, "w"), (3, "v")], "k long, x string")
+    assert [tuple(r) for r in keep_members(rows, keys.select("k"), ["k"]).collect()] == [(1, "a"), (1, "a")]
+
+
 def test_assemble_blocks_rejects_duplicates(spark):
     a = spark.createDataFrame([(1, 1.0)], "k int, x double")
     b = spark.createDataFrame([(1, 2.0)], "k int, x double")
