@@ -49,6 +49,28 @@ def test_rounds_double_while_they_help(spark):
     assert len(capped.curve) == 3
 
 
+def test_training_ends_as_soon_as_patience_is_over(spark):
+    df = _rows(spark)
+    train, valid = df.where(F.col("SK_ID_CURR") % 4 != 0), df.where(F.col("SK_ID_CURR") % 4 == 0)
+    fit = fit_classifier(train, valid, ["signal", "noise"], "TARGET", BoostParams(max_iter=20, patience=3))
+    assert len(fit.curve) == fit.rounds + 3
+
+
+def test_first_split_is_the_best_of_all(spark):
+    df = _rows(spark).withColumn("steps", F.floor("signal").cast("double"))
+    params = BoostParams(max_depth=1, subsampling_rate=1.0, most_rounds=1, min_instances_per_node=5)
+    trees = read_trees(fit_classifier(df, df, ["constant", "steps"], "TARGET", params).model)
+    rows = df.select("steps", "TARGET").toPandas()
+    y = 2 * rows["TARGET"] - 1
+    errors = {}
+    for cut in range(9):
+        low = rows["steps"] <= cut
+        errors[cut + 0.5] = sum(((part - part.mean()) ** 2).sum() for part in (y[low], y[~low]))
+    best = min(errors, key=errors.get)
+    assert (trees.features[0], trees.thresholds[0]) == (1, best)
+    np.testing.assert_allclose(trees.values[1:], [y[rows["steps"] <= best].mean(), y[rows["steps"] > best].mean()], atol=1e-9)
+
+
 def test_trees_read_into_arrays_score_like_the_model(spark):
     df = _rows(spark)
     fit = fit_classifier(df, df, ["signal", "noise", "gappy"], "TARGET", SMALL)
