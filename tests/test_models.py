@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
+from tallyframe.operators import models
 from tallyframe.operators.metrics import roc_auc
 from tallyframe.operators.models import (
     FEATURES, BoostParams, assemble, best_round, cut_model, fit_classifier, model_impute, native_scores,
@@ -112,6 +113,14 @@ def test_imputation_beats_the_mean_on_hidden_values(spark):
             assert error < most * plain
 
 
+def test_imputation_spreads_a_large_partition(spark, monkeypatch):
+    monkeypatch.setattr(models, "IMPUTE_TASK_ROWS", 100)
+    df = _rows(spark, 400).coalesce(1).withColumn("split", F.lit("train"))
+    filled = model_impute(df, ["gappy"], ["signal", "noise"], params=BoostParams(max_iter=2))
+    sizes = [r["count"] for r in filled.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 200
+
+
 def test_imputation_needs_a_present_value_in_every_group(spark):
     df = _rows(spark, 50).withColumn("split", F.lit("train")).withColumn("empty", F.lit(None).cast("double"))
     with pytest.raises(ValueError, match="no value to learn from"):
