@@ -214,3 +214,14 @@ def test_portable_hash_value(spark):
 def test_fill_mean_by_group(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", None), ("b", 4.0), ("b", None)], "g string, v double")
     assert [r.v for r in fill_mean(df, ["v"], by=["g"]).orderBy("g", "v").collect()] == [1.0, 1.0, 4.0, 4.0]
+
+
+def test_fill_mean_leaves_a_large_group_in_its_partitions(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        df = spark.range(0, 400, 1, 4).select(F.lit("a").alias("g"), F.when(F.col("id") > 9, 2.0).alias("v"))
+        filled = fill_mean(df, ["v"], by=["g"]).groupBy(F.spark_partition_id()).agg(F.count("v").alias("n")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [r.n for r in filled] == [100] * 4
