@@ -220,7 +220,7 @@ def test_fill_mean_leaves_a_large_group_in_its_partitions(spark):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
-        df = spark.range(0, 400, 1, 4).select(F.lit("a").alias("g"), F.when(F.col("id") > 9, 2.0).alias("v"))
+        df = spark.range(0, 400, 1, 4).select((F.col("id") % 1).alias("g"), F.when(F.col("id") > 9, 2.0).alias("v"))
         filled = fill_mean(df, ["v"], by=["g"]).groupBy(F.spark_partition_id()).agg(F.count("v").alias("n")).collect()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
