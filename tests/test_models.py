@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import models
 from tallyframe.operators.metrics import roc_auc
 from tallyframe.operators.models import (
-    FEATURES, BoostParams, assemble, best_round, cut_model, fit_classifier, model_impute, native_scores,
+    FEATURES, BoostParams, assemble, best_round, cut_model, fit_classifier, fit_fill_values, model_impute, native_scores,
 )
 from tallyframe.operators.trees import read_trees
 
@@ -41,6 +41,15 @@ def test_classifier_finds_signal_and_ignores_constant(spark):
     assert roc_auc(scored, "TARGET", "score").first().auc == pytest.approx(fit.valid_auc)
 
 
+def test_missing_and_endless_values_get_a_value_below_the_others(spark):
+    rows = [(1.0, None, 2), (float("nan"), None, 7), (float("inf"), None, None), (-3.0, None, 4)]
+    df = spark.createDataFrame(rows, "a double, b double, c int")
+    fills = fit_fill_values(df, ["a", "b", "c"])
+    assert fills == [-7.0, 0.0, -3.0]
+    got = sorted(tuple(r[FEATURES].toArray()) for r in assemble(df, ["a", "b", "c"], fills, ["a"]).collect())
+    assert got == [(-7.0, 0.0, -3.0), (-7.0, 0.0, 7.0), (-3.0, 0.0, 4.0), (1.0, 0.0, 2.0)]
+
+
 def test_rounds_double_while_they_help(spark):
     df = _rows(spark)
     train, valid = df.where(F.col("SK_ID_CURR") % 4 != 0), df.where(F.col("SK_ID_CURR") % 4 == 0)
